@@ -178,3 +178,21 @@ def late_days(events: DataFrame, as_of, batch_delay_hours: int = 25) -> DataFram
             .where(F.col("received_at") > batch_time)
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("late_rows"), F.count_distinct("event_id").alias("late_events")))
+
+
+FILTER_LOGS_SQL = """
+WITH u AS (SELECT user_id FROM lake_events WHERE user_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, user_id LIMIT 1)
+SELECT * FROM lake_events
+WHERE ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-15 00:00:00+00'
+  AND user_id = (SELECT user_id FROM u) AND event_type IN ('click', 'view')
+"""
+
+SCAN_DAYS_SQL = "SELECT * FROM lake_events WHERE day >= DATE '2026-03-08' AND day < DATE '2026-03-15'"
+
+LATE_DAY_BACKFILL_SQL = """
+SELECT day, count(*)::BIGINT AS late_rows, count(DISTINCT event_id)::BIGINT AS late_events
+FROM lake_events
+WHERE received_at <= (SELECT max(received_at) FROM lake_events)
+  AND received_at > CAST(day AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 25 HOUR
+GROUP BY day
+"""

@@ -55,3 +55,7 @@ SELECT day,
   coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(28,2) AS revenue
 FROM f GROUP BY GROUPING SETS ((day, category, brand), (day, category), (day))
 """
+
+DAILY_BATCH_SQL = f"SELECT * FROM ({DAILY_MART_SQL}) WHERE day = (SELECT max(day) FROM lake_events)"
+
+LOAD_WAREHOUSE_DAY_SQL = DAILY_BATCH_SQL

@@ -137,3 +137,10 @@ r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY src, pos) AS ra
 SELECT user_id, item_id, rank::INTEGER AS rank, CASE src WHEN 0 THEN 'personal' ELSE 'popular' END AS origin
 FROM r WHERE rank <= 10
 """
+
+PUBLISH_CACHE_SQL = f"""
+SELECT 'rec:' || user_id::VARCHAR AS key,
+  '[' || string_agg('{{"rank":' || rank || ',"item_id":' || item_id || ',"score":' || score || '}}', ',' ORDER BY rank) || ']' AS value,
+  '1' AS version
+FROM ({sql_common.AFFINITY}) GROUP BY user_id
+"""

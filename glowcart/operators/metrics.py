@@ -98,15 +98,18 @@ def endpoint_slo(requests: DataFrame, threshold_ms: float = 200.0) -> DataFrame:
             .withColumn("good_share", F.col("good") / F.col("requests")))
 
 
-METRIC_ROLLUP_SQL = """
+# DuckDB's isnan() misses NaNs with the sign bit set, so usable values are also checked by their text.
+_USABLE_VALUE_SQL = "value IS NOT NULL AND NOT isnan(value) AND lower(value::VARCHAR) NOT LIKE '%nan%'"
+
+METRIC_ROLLUP_SQL = f"""
 SELECT series, instance, date_trunc('hour', ts AT TIME ZONE 'UTC') AS start, count(*)::BIGINT AS n,
   min(value) AS min, max(value) AS max, avg(value) AS mean, arg_max(value, (ts, value)) AS last
-FROM metric_samples WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2, 3
+FROM metric_samples WHERE {_USABLE_VALUE_SQL} GROUP BY 1, 2, 3
 """
 
-COUNTER_RATE_SQL = """
+COUNTER_RATE_SQL = f"""
 WITH p AS (SELECT series, instance, ts, max(value) AS value FROM metric_samples
-           WHERE kind = 'counter' AND value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2, 3),
+           WHERE kind = 'counter' AND {_USABLE_VALUE_SQL} GROUP BY 1, 2, 3),
 l AS (SELECT *, lag(value) OVER w AS pv, lag(ts) OVER w AS pt FROM p
       WINDOW w AS (PARTITION BY series, instance ORDER BY ts))
 SELECT series, instance, ts,

@@ -8,13 +8,15 @@ an output folder is given, and returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.operators import events as ev, mart, recommend as rc
-from glowcart.session import scratch_path
-from glowcart.sinks import cache, interaction_store, warehouse
+from glowcart.session import checkpoint_root, cut_lineage, scratch_path
+from glowcart.sinks import cache, delivery, interaction_store, warehouse
+from glowcart.sources import snapshot
 from glowcart.sources.tables import read_table
 
 
@@ -79,3 +81,27 @@ def backfill_late_days(spark: SparkSession, folder: str, warehouse_root: str, as
     days = [r["day"] for r in ev.late_days(lake, as_of).select("day").collect()]
     return warehouse.backfill_days(spark, lake, read_table(spark, folder, "members"),
                                    read_table(spark, folder, "products"), warehouse_root, days)
+
+
+def dimension_snapshot(spark: SparkSession, folder: str, table: str = "members", key: str = "user_id",
+                       ranges: int = 8, out: str | None = None) -> DataFrame:
+    """Copy the ``table`` dimension in ``ranges`` parallel key stripes and write it as a snapshot."""
+    source = snapshot.read_in_ranges(read_table(spark, folder, table), key, ranges)
+    return snapshot.snapshot_dimension(source, out or scratch_path(spark, f"dimension-{table}"))
+
+
+def lake_delivery(spark: SparkSession, folder: str, receiver=None, chunk_rows: int = 500) -> DataFrame:
+    """Send the deduplicated lake events to a receiver in chunks and return the stored delivery log.
+
+    By default the receiver drops chunk files into a fresh folder under the checkpoint root, which
+    must then be a folder mounted on every worker. The log is written once, so reading the result
+    again never sends twice.
+    """
+    if receiver is None:
+        root = checkpoint_root(spark)
+        local = root[len("file:"):] if root.startswith("file:") else root
+        if "://" in local:
+            raise ValueError("pass a receiver: the checkpoint root is not a mounted folder")
+        receiver = delivery.FolderReceiver(f"{local}/delivered-{uuid.uuid4().hex[:12]}")
+    log = delivery.deliver_with_retry(ev.dedupe_events(_lake(spark, folder)), receiver, chunk_rows)
+    return cut_lineage(log, scratch_path(spark, "delivery-log"))

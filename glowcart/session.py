@@ -52,7 +52,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame that reads it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, path: str | None = None):
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and return a DataFrame reading it.
+
+    Unlike ``DataFrame.checkpoint``, which runs the plan a second time to write the checkpoint
+    unless the input is cached, writing a table computes the plan once. The table survives lost
+    executors, and the returned plan starts at a plain file scan. ``path`` defaults to a fresh
+    folder under the checkpoint root.
+    """
+    spark = df.sparkSession
+    path = path or scratch_path(spark, "lineage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -89,15 +89,31 @@ def filter_logs(events: DataFrame, start, end, user_id: int | None = None,
     return events.where(cond)
 
 
+# Width of the time slices that split one key's events, so a very busy key spreads over many tasks.
+SLICE_MICROS = 60 * 1_000_000
+
+
+def _slice(ts: str = "ts") -> F.Column:
+    return F.floor(F.unix_micros(ts) / F.lit(SLICE_MICROS)).cast("bigint")
+
+
 def order_by_key(events: DataFrame, key: str = "user_id") -> DataFrame:
     """Number each key's events from 1 in ``(ts, event_id)`` order; events without a key are left out.
 
-    Input is expected to be deduplicated. The shuffle is on the key; a key holding a large share
-    of rows still gets one sorted task, because the numbering must be gapless.
+    Input is expected to be deduplicated. The numbering never sorts a whole key in one task: rows
+    are grouped by (key, one-minute slice), each slice's row count becomes the offset of the
+    slices after it (a running sum over the small table of slice counts), and rows are numbered
+    within their slice and shifted by its offset. A key holding a third of all events is spread
+    over as many tasks as it has busy minutes.
     """
-    w = Window.partitionBy(key).orderBy("ts", "event_id")
-    return (events.where(F.col(key).isNotNull())
-            .select("event_id", key, "ts", F.row_number().over(w).cast("bigint").alias("seq")))
+    rows = events.where(F.col(key).isNotNull()).select("event_id", key, "ts", _slice().alias("_slice"))
+    counts = rows.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy(F.col("_slice").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(key, "_slice").orderBy("ts", "event_id")
+    return (rows.join(offsets, [key, "_slice"])
+            .select("event_id", key, "ts", (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("seq")))
 
 
 ORDER_BY_KEY_SQL = f"""
@@ -110,19 +126,37 @@ FROM d WHERE user_id IS NOT NULL
 def sessionize_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each member's events into sessions at gaps longer than ``gap_minutes``.
 
-    A session boundary flag from ``lag`` and a running sum give session numbers in one sorted pass
-    per member; the sessions are then aggregated without a second shuffle, since the data is
-    already partitioned by member.
+    Like :func:`order_by_key`, the work is sliced by (member, minute), so no task sorts a whole
+    member. Within a slice, ``lag`` marks the rows that open a session. The first row of a slice
+    compares with the last event of the member's previous busy slice, taken from a per-slice
+    summary. A running sum of the summary's session starts gives each slice's session offset.
+    Sessions are then summed by (member, session number) with partial aggregation.
     """
     gap = gap_minutes * 60 * 1_000_000
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
-    marked = (events.where(F.col("user_id").isNotNull())
-              .select("user_id", "ts", "event_id", "event_type")
-              .withColumn("_prev", F.lag("ts").over(w))
-              .withColumn("_new", F.when(F.col("_prev").isNull()
-                                         | ((F.unix_micros("ts") - F.unix_micros("_prev")) > gap), 1).otherwise(0))
-              .withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return (marked.groupBy("user_id", "_session")
+    rows = (events.where(F.col("user_id").isNotNull())
+            .select("user_id", "ts", "event_id", "event_type", _slice().alias("_slice")))
+    within = Window.partitionBy("user_id", "_slice").orderBy("ts", "event_id")
+    def is_gap(later: str, earlier: str) -> F.Column:
+        return F.col(earlier).isNull() | ((F.unix_micros(later) - F.unix_micros(earlier)) > gap)
+
+    # _inner: 1 or 0 for rows after the first of their slice, null for the first row.
+    marked = rows.withColumn("_prev", F.lag("ts").over(within))
+    marked = marked.withColumn("_inner", F.when(F.col("_prev").isNotNull(), is_gap("ts", "_prev").cast("int")))
+    summary = (marked.groupBy("user_id", "_slice")
+               .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+                    F.sum(F.coalesce("_inner", F.lit(0))).alias("_starts_inside")))
+    by_slice = Window.partitionBy("user_id").orderBy(F.col("_slice").asc_nulls_first())
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(by_slice))
+    summary = summary.withColumn("_opens", is_gap("_first", "_prev_last").cast("int"))
+    starts = F.col("_opens") + F.col("_starts_inside")
+    summary = summary.select("user_id", "_slice", "_opens",
+                             F.coalesce(F.sum(starts).over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
+                                        F.lit(0)).alias("_base"))
+    numbered = (marked.join(summary, ["user_id", "_slice"])
+                .withColumn("_new", F.coalesce("_inner", F.col("_opens")))
+                .withColumn("_session", F.col("_base") + F.sum("_new").over(
+                    within.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy("user_id", "_session")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("events"),
                  F.count_if(F.col("event_type") == "purchase").alias("purchases"))

@@ -58,16 +58,28 @@ def daily_batch(spark: SparkSession, lake: str | DataFrame, members: DataFrame,
                 warehouse: str, day) -> DataFrame:
     """Run the day's batch: scan day D of the lake, deduplicate, enrich, aggregate, and replace D.
 
-    ``lake`` is the lake folder (partitioned by day) or an event DataFrame; only day D is read.
+    Deduplication is the lake-wide one: an event of D whose earliest landed copy lies on another
+    day is not counted on D.
+
+    ``lake`` is the lake folder (partitioned by day) or an event DataFrame; day D is read in full,
+    other days only for copies of its events.
     The enriched facts and the mart rows of D are both written as whole-day replacements, so the
     job can be rerun for any day in any order. Returns day D of the mart as stored.
     """
     d = _day(day)
     if isinstance(lake, str):
         events = scan_days(spark, lake, d, d + dt.timedelta(days=1))
+        everything = spark.read.parquet(lake)
     else:
         events = lake.where(F.col("day") == F.lit(d))
-    facts = ev.enrich_events(ev.dedupe_events(events), members, products).persist()
+        everything = lake
+    # A copy of one of D's events may have landed on another day, earlier; the earliest landed
+    # copy wins wherever it lies. Other days are only searched for D's event ids (a semi-join,
+    # which runtime filters turn into a narrow scan of the id column).
+    copies = everything.where(F.col("day") != F.lit(d)).join(events.select("event_id").distinct(), "event_id",
+                                                              "left_semi")
+    kept = ev.dedupe_events(events.unionByName(copies)).where(F.col("day") == F.lit(d))
+    facts = ev.enrich_events(kept, members, products).persist()
     try:
         load_warehouse_day(facts, f"{warehouse}/{FACTS_TABLE}", d)
         load_warehouse_day(mart.daily_mart(facts), f"{warehouse}/{MART_TABLE}", d)

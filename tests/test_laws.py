@@ -32,7 +32,8 @@ def test_approx_latency_percentiles_rank_error(spark, small_dir):
     con = duckdb.connect()
     req = con.execute(f"SELECT run_id, name, duration_ms FROM read_parquet('{small_dir}/load_requests.parquet')").df()
     for row in got.itertuples():
-        durations = sorted(req[(req.run_id == row.run_id) & (req.name == row.endpoint)].duration_ms)
+        same_name = req.name.isna() if row.endpoint is None else req.name == row.endpoint
+        durations = sorted(req[(req.run_id == row.run_id) & same_name].duration_ms)
         assert row.requests == len(durations)
         for q, value in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
             rank = sum(d <= value for d in durations)
@@ -87,29 +88,29 @@ def test_dimension_snapshot_copies_products(spark, small_dir, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-class FlakyReceiver:
-    """Made up for the test: fails the first ``failures`` tries of every chunk, then accepts."""
+def flaky_receiver(folder: str, failures: int):
+    """Made up for the test: fails the first ``failures`` tries of every chunk, then accepts.
 
-    def __init__(self, folder: str, failures: int):
-        self.folder, self.failures = folder, failures
-
-    def __call__(self, chunk_id: str, text: str) -> None:
+    A closure rather than a class, so it travels to the executors by value.
+    """
+    def receive(chunk_id: str, text: str) -> None:
         import os
-        os.makedirs(self.folder, exist_ok=True)
-        marker = os.path.join(self.folder, chunk_id + ".tries")
+        os.makedirs(folder, exist_ok=True)
+        marker = os.path.join(folder, chunk_id + ".tries")
         tries = int(open(marker).read()) if os.path.exists(marker) else 0
         with open(marker, "w") as f:
             f.write(str(tries + 1))
-        if tries < self.failures:
+        if tries < failures:
             raise ConnectionError("receiver unavailable")
-        with open(os.path.join(self.folder, chunk_id + ".jsonl"), "w") as f:
+        with open(os.path.join(folder, chunk_id + ".jsonl"), "w") as f:
             f.write(text)
+    return receive
 
 
 def test_delivery_retries_then_delivers_every_row(spark, scratch):
     rows = spark.range(0, 250, 1, 3).select(F.col("id").alias("event_id"))
     sleeps = []
-    log = _pdf(delivery.deliver_with_retry(rows, FlakyReceiver(f"{scratch}/ok", 2), chunk_rows=40, max_attempts=5,
+    log = _pdf(delivery.deliver_with_retry(rows, flaky_receiver(f"{scratch}/ok", 2), chunk_rows=40, max_attempts=5,
                                            base_delay=0.0, sleep=sleeps.append))
     assert log.rows.sum() == 250 and (log.status == "delivered").all() and (log.attempts == 3).all()
     import glob
@@ -119,7 +120,7 @@ def test_delivery_retries_then_delivers_every_row(spark, scratch):
 
 def test_delivery_records_dead_letters(spark, scratch):
     rows = spark.range(0, 30, 1, 2).select(F.col("id").alias("event_id"))
-    log = _pdf(delivery.deliver_with_retry(rows, FlakyReceiver(f"{scratch}/dead", 10), chunk_rows=8, max_attempts=3,
+    log = _pdf(delivery.deliver_with_retry(rows, flaky_receiver(f"{scratch}/dead", 10), chunk_rows=8, max_attempts=3,
                                            base_delay=0.0, sleep=lambda s: None))
     assert (log.status == "dead_letter").all() and (log.attempts == 3).all()
     kept = [json.loads(line)["event_id"] for text in log.dead_letter for line in text.splitlines()]

@@ -107,13 +107,16 @@ def order_by_key(events: DataFrame, key: str = "user_id") -> DataFrame:
     over as many tasks as it has busy minutes.
     """
     rows = events.where(F.col(key).isNotNull()).select("event_id", key, "ts", _slice().alias("_slice"))
-    counts = rows.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(key, "_slice").orderBy("ts", "event_id")
+    # Counts come from the same windowed rows, so both branches share one shuffle of the input.
+    numbered = (rows.withColumn("_rn", F.row_number().over(within))
+                .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key, "_slice"))))
     before = Window.partitionBy(key).orderBy(F.col("_slice").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(key, "_slice").orderBy("ts", "event_id")
-    return (rows.join(offsets, [key, "_slice"])
-            .select("event_id", key, "ts", (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("seq")))
+    offsets = (numbered.where(F.col("_rn") == 1)
+               .select(key, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (numbered.join(offsets, [key, "_slice"])
+            .select("event_id", key, "ts", (F.col("_offset") + F.col("_rn")).cast("bigint").alias("seq")))
 
 
 ORDER_BY_KEY_SQL = f"""

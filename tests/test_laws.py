@@ -165,3 +165,33 @@ def test_train_and_publish_writes_full_lists(spark, small_dir, scratch):
         assert all(entries[i]["score"] >= entries[i + 1]["score"] for i in range(9))
     import os
     assert os.path.isdir(f"{scratch}/model/version=v1")
+
+
+def test_sliced_ordering_and_sessions_match_brute_force(spark):
+    import datetime as dt
+
+    from glowcart.operators import events as ev
+    t0 = dt.datetime(2026, 3, 1, 10, 0, 0)
+    gaps_us = [0, 0, 1, 59_999_999, 60_000_000, 30 * 60_000_000, 30 * 60_000_000 + 1, 5, 61 * 60_000_000, 0]
+    rows, ts, eid = [], t0, 1000
+    # One busy member with equal timestamps, gaps of exactly 30 minutes and just over, and slice edges.
+    for i in range(200):
+        ts = ts + dt.timedelta(microseconds=gaps_us[i % len(gaps_us)])
+        rows.append((eid - i, 7, ts, "purchase" if i % 13 == 0 else "view"))
+    rows += [(1, 8, t0, "view"), (2, None, t0, "view"), (3, 8, t0 + dt.timedelta(hours=1), "view")]
+    df = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp, event_type string")
+    import pandas as pd
+    p = pd.DataFrame(rows, columns=["event_id", "user_id", "ts", "event_type"]).dropna(subset=["user_id"])
+    p = p.sort_values(["user_id", "ts", "event_id"])
+    p["seq"] = p.groupby("user_id").cumcount() + 1
+    got = {r["event_id"]: r["seq"] for r in ev.order_by_key(df).collect()}
+    assert got == dict(zip(p.event_id, p.seq))
+    gap = pd.Timedelta(minutes=30)
+    p["new"] = (p.groupby("user_id").ts.diff().isna()) | (p.groupby("user_id").ts.diff() > gap)
+    p["sid"] = p.groupby("user_id")["new"].cumsum()
+    want = sorted((int(u), a, b, int(n), int(k)) for (u, _), a, b, n, k in zip(
+        p.groupby(["user_id", "sid"]).groups, p.groupby(["user_id", "sid"]).ts.min(), p.groupby(["user_id", "sid"]).ts.max(),
+        p.groupby(["user_id", "sid"]).size(), p.groupby(["user_id", "sid"]).event_type.apply(lambda s: (s == "purchase").sum())))
+    got_s = sorted((r["user_id"], pd.Timestamp(r["session_start"]), pd.Timestamp(r["session_end"]), r["events"], r["purchases"])
+                   for r in ev.sessionize_events(df).collect())
+    assert got_s == want

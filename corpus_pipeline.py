@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from glowcart.functions.plan import broadcast_if_bounded
 from glowcart.llm import byte_bpe, decontamination, language_id, near_dedup, toxicity
+from glowcart.llm.text_batches import use_text_batches
 from glowcart.session import cut_lineage
 
 
@@ -22,6 +23,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without letters, and those that no known language explains. ``source`` is the host."""
+    use_text_batches(spark)
     model = language_id.train_text_model(docs)
     records = docs.select("doc_id", "text", "lang", "source", F.lit(None).cast("string").alias("suffix"), F.lit(None).cast("string").alias("domain"))
     found = language_id.identify(records, model, "doc_id", "text", "lang", "suffix", "source", "domain")
@@ -30,12 +32,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.7 or more."""
+    use_text_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return toxicity.tag_documents(docs, model).where("toxic_score < 0.7").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its runs of five words."""
+    use_text_batches(spark)
     return _without(docs, near_dedup.near_duplicates(docs).where("not kept"))
 
 
@@ -46,6 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Add the token ids that training reads."""
+    use_text_batches(spark)
     return byte_bpe.encode_documents(docs)
 
 

@@ -21,11 +21,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowcart.llm.text_batches import use_text_batches
+
 # Splits a text into the pieces that the rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces whose ids a worker remembers, and tree leaves it fills at once: both bound its memory.
-MAX_REMEMBERED = 300_000
-MAX_LEAVES = 1 << 19
+MAX_REMEMBERED = 150_000
+MAX_LEAVES = 1 << 18
 NONE = np.iinfo(np.int64).max
 
 
@@ -133,7 +135,7 @@ def _codec(ranks: str, pattern: str) -> ByteBpe:
     return ByteBpe(ranks, pattern)
 
 
-def _slices(texts: pd.Series, chars: int = 1 << 22) -> Iterable[list[str]]:
+def _slices(texts: pd.Series, chars: int = 1 << 21) -> Iterable[list[str]]:
     """Consecutive texts of about ``chars`` characters together, so that a batch's pieces fit in memory."""
     part, size = [], 0
     for text in texts:
@@ -184,7 +186,7 @@ def document_token_digests(spark: SparkSession, tables: str, ranks: str | None =
 
     Two runs, or two encoders, agree if the digests do, without storing or comparing the ids.
     """
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    docs = use_text_batches(spark).read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     encoded = encode_documents(docs, ranks).withColumn("decoded", decode(F.col("token_ids"), _rank_file(ranks)))
     return encoded.select(
         "doc_id", "n_tokens", F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),

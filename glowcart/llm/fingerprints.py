@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from glowcart.llm.text_batches import use_text_batches
+
 EQUALITY_LANES = 4     # of 64 bits
 LIKENESS_LANES = 128   # of 32 bits
 WINDOW_BYTES = 8
@@ -124,7 +126,7 @@ def fingerprints_after_edit(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of all documents before and after a large edit, and how well likeness tells the
     edited text from an unrelated one. The edit replaces the last third of a text by the beginning of
     the next document."""
-    docs = with_next_text(spark.read.parquet(f"{tables}/documents.parquet"), "doc_id", "text", "next_text")
+    docs = with_next_text(use_text_batches(spark).read.parquet(f"{tables}/documents.parquet"), "doc_id", "text", "next_text")
     n, third = F.length("text"), F.floor(F.length("text") / 3).cast("int")
     edited = docs.withColumns({
         "n_chars": n.cast("long"),

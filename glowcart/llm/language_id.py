@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.functions.plan import literal_array
+from glowcart.llm.text_batches import use_text_batches
 from glowcart.llm.url_filter import split_address
 from glowcart.session import cut_lineage
 
@@ -133,7 +134,7 @@ def identify(records: DataFrame, model: TextModel, key: str, text: str, declared
 
 def page_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every page, from its text, its markup, its address and its host."""
-    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
+    pages = use_text_batches(spark).read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
     host, _ = split_address(F.col("url"))
     pages = pages.select(
         "page_id", host.alias("host"), F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1).alias("declared"),

@@ -25,6 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from glowcart.functions.plan import broadcast_if_bounded
 from glowcart.llm.components import connected_components
+from glowcart.llm.text_batches import use_text_batches
 from glowcart.session import cut_lineage
 
 # A pair at a similarity of 0.8 shares one of 32 bands of 6 coordinates with probability 0.99994.
@@ -145,4 +146,4 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents by four-word shingles, and which document of each to keep."""
-    return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), size=4)
+    return near_duplicates(use_text_batches(spark).read.parquet(f"{tables}/documents.parquet"), size=4)

@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowcart.llm.text_batches import use_text_batches
+
 CHUNK_CHARS = 1 << 16
 # A worker starts its transition table anew beyond this many entries, so memory stays bounded.
 MAX_TRANSITIONS = 400_000
@@ -300,5 +302,5 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", limit: in
 def document_token_counts(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts of every document, for sizing batches and finding documents over a context limit."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    docs = use_text_batches(spark).read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     return count_tokens(docs, vocabulary).select("doc_id", "n_bytes", "n_tokens", "over_limit")

@@ -25,11 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowcart.llm.text_batches import use_text_batches
+
 WORD = re.compile(r"[^\W_]+")
 BEGINNINGS = range(3, 9)
 # Evidence: found this many times as often (log odds) in toxic documents, in grades one apart.
 LEAST_EVIDENCE, GRADES = 3.0, 4
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 150_000
 
 
 def beginnings(word: str) -> list[str]:
@@ -218,7 +220,7 @@ def _model(shared) -> ToxicityModel:
 
 def document_toxicity(spark: SparkSession, tables: str, reject_at: float = 0.7) -> DataFrame:
     """Toxicity of every document, from a model that never saw the third of labels held out to test it."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    docs = use_text_batches(spark).read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic").where(~held_out)
     tagged = tag_documents(docs, train(docs, labels))

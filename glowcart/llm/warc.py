@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.functions.plan import broadcast_if_bounded, literal_array
+from glowcart.llm.text_batches import use_text_batches
 from glowcart.session import cut_lineage, scratch_path
 
 KEY_RANGES = 4096
@@ -185,6 +186,6 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 def archived_pages(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Archive all pages and list the records as read back: what is stored whole and what refers to it."""
     folder = folder or scratch_path(spark, "archives")
-    write_archives(spark.read.parquet(f"{tables}/pages.parquet"), folder)
+    write_archives(use_text_batches(spark).read.parquet(f"{tables}/pages.parquet"), folder)
     return read_archives(spark, folder).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

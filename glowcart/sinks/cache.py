@@ -1,8 +1,8 @@
 """Cache snapshots of ranked recommendation lists: one JSON entry per user, versioned.
 
 A snapshot lives in ``<root>/version=<v>``. Spark writes the ``_SUCCESS`` marker only after every
-entry is committed, and readers take the newest version (in string order) that has it, so a
-failed publish leaves the previous version in use.
+entry is committed, and readers take the version whose marker is the latest, so a failed publish
+leaves the previous version in use. Version names may be anything.
 """
 
 from __future__ import annotations
@@ -45,10 +45,14 @@ def publish_cache(recs: DataFrame, root: str, version: str,
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest version with a success marker, or None."""
-    done = [n[len("version="):] for n in files.list_dirs(spark, root)
-            if n.startswith("version=") and files.exists(spark, f"{root}/{n}/_SUCCESS")]
-    return max(done) if done else None
+    """The version published last, or None. Of versions published in the same instant, the one whose
+    name is longer, then greater, counts as the later one."""
+    done = []
+    for name in files.list_dirs(spark, root):
+        published = files.modified(spark, f"{root}/{name}/_SUCCESS") if name.startswith("version=") else None
+        if published is not None:
+            done.append((published, len(name), name.removeprefix("version=")))
+    return max(done)[-1] if done else None
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:

@@ -8,9 +8,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from glowcart.operators import sampling
+from glowcart.operators import evaluate, sampling
 from glowcart.plans import batch, learning, models, monitoring, pipelines
-from glowcart.sinks import delivery
+from glowcart.sinks import cache, delivery
 from glowcart.sources import snapshot
 from glowcart.sources.tables import read_table
 
@@ -55,10 +55,18 @@ def test_sample_negatives_reproducible_and_never_positive(spark, small_dir):
 
 
 def test_dense_index_numbers_every_row_once(spark):
-    df = spark.range(0, 1000, 1, 7).withColumnRenamed("id", "x")
-    indexed, total = sampling.dense_index(df, "i")
-    got = sorted(r["i"] for r in indexed.collect())
-    assert total == 1000 and got == list(range(1000))
+    df = spark.range(0, 3000, 3, 7).withColumnRenamed("id", "x")
+    for parts in (2, 5):
+        indexed, total = sampling.dense_index(df.repartition(parts), "x", "i")
+        assert total == 1000 and {r["x"]: r["i"] for r in indexed.collect()} == {3 * i: i for i in range(1000)}
+
+
+def test_cutoff_is_utc_and_latest_cache_version_is_the_last_published(spark, scratch):
+    assert evaluate.DEFAULT_CUTOFF.utcoffset().total_seconds() == 0
+    lists = spark.createDataFrame([(1, 2, 0.5, 1)], "user_id long, item_id long, score double, rank int")
+    for version in ("9", "10"):
+        cache.publish_cache(lists, scratch, version)
+    assert cache.latest_version(spark, scratch) == "10"
 
 
 def test_sketch_reports_match_exact_counts(spark, small_dir):

@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glowcart.session import cut_lineage
+
 # (verdict, host and path that the address must start with below that host or its subdomains).
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 DEPTH = 4              # segments told apart; what lies deeper shares a template
@@ -54,7 +56,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
     tree = paths.withColumns({"segments": segments, "template": F.lit("")})
     for level in range(DEPTH):
         part = F.get("segments", F.lit(level))
-        tree = tree.withColumn("part", F.when(part.rlike(r"\d"), F.lit("*")).otherwise(F.coalesce(part, F.lit(""))))
+        # Written out, since each level reads it twice.
+        tree = cut_lineage(tree).withColumn("part", F.when(part.rlike(r"\d"), F.lit("*")).otherwise(F.coalesce(part, F.lit(""))))
         sums = [F.sum(c).alias(c) for c in ("pages", "labels", "blocked")]
         children = tree.groupBy("host", "template", "part").agg(*sums)
         nodes = children.groupBy("host", "template").agg(
@@ -90,6 +93,7 @@ def judge_addresses(pages: DataFrame, url: str = "url", rules=RULES) -> DataFram
     blocked = (F.col("verdict") == "block").cast("long")
     paths = pages.groupBy("host", "path").agg(F.count("*").alias("pages"), F.count("verdict").alias("labels"),
                                               F.coalesce(F.sum(blocked), F.lit(0)).alias("blocked"))
+    paths = cut_lineage(paths)
     overall = paths.agg(((F.sum("blocked") + 1) / (F.sum("labels") + 2)).alias("prior"))
     purity = (F.col("blocked") + PRIOR_WEIGHT * F.col("prior")) / (F.col("labels") + PRIOR_WEIGHT)
     templates = path_templates(paths).join(F.broadcast(overall)).select("host", "path", "template", purity.alias("purity"))

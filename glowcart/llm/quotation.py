@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glowcart.llm.components import connected_components
 from glowcart.session import cut_lineage
 
 QUOTE_MARKS = r"^\s*((?:>\s*)+)"
@@ -39,6 +38,22 @@ def answers(lines: DataFrame) -> DataFrame:
     return most.select("conversation", "turn", F.col("m.source").alias("reply_to"), F.col("m.lines").alias("lines"))
 
 
+def thread_starts(found: DataFrame) -> DataFrame:
+    """(conversation, turn, thread) for messages that answer another: the turn that the chain of answers
+    starts with. Each step doubles how far a message looks back along its chain; those at its start
+    are done and only looked up from then on."""
+    open_links, done = found.select("conversation", "turn", F.col("reply_to").alias("thread")), None
+    while True:
+        known = open_links if done is None else open_links.union(done)
+        further = known.select("conversation", F.col("turn").alias("thread"), F.col("thread").alias("further"))
+        step = cut_lineage(open_links.join(further, ["conversation", "thread"], "left").select(
+            "conversation", "turn", F.coalesce("further", "thread").alias("thread"), F.col("further").isNotNull().alias("moved")))
+        ended, open_links = step.where("not moved").drop("moved"), step.where("moved").drop("moved")
+        done = ended if done is None else done.union(ended)
+        if open_links.isEmpty():
+            return done
+
+
 def reply_ordered(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                   text: str = "text") -> DataFrame:
     """(conversation, thread, turn, role, reply_to, n_quoted, text) for each message, without quotes.
@@ -52,9 +67,7 @@ def reply_ordered(messages: DataFrame, conversation: str = "conv_id", turn: str
                                F.col(role).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = messages.where(F.col("conversation").isNotNull() & F.col("turn").isNotNull())
     found = cut_lineage(answers(message_lines(keyed)))
-    node = lambda at: F.struct(F.col("conversation"), F.col(at).alias("turn"))
-    threads = connected_components(found.select(node("turn").alias("a"), node("reply_to").alias("b")))
-    threads = threads.select("node.conversation", "node.turn", F.col("component.turn").alias("thread"))
+    threads = thread_starts(found)
     own = F.array_join(F.filter(F.split("text", r"\r?\n"), lambda line: ~line.rlike(QUOTE_MARKS)), "\n")
     ordered = messages.join(found, ["conversation", "turn"], "left").join(threads, ["conversation", "turn"], "left")
     return ordered.select(F.col("conversation").alias(conversation), F.coalesce("thread", "turn").alias("thread"),

@@ -8,7 +8,9 @@ only if the full sets agree.
 
 Documents with equal sets are linked as such, and one of them stands for all. In each bucket of equal
 bands every document is first compared with one centre, which joins most of a large group at a linear
-cost. Then those pairs of a bucket are compared that are not connected yet.
+cost. Then those pairs of a bucket are compared that are not connected yet. Large buckets do so in blocks,
+by counts of each set's shingles in fixed bins: they bound how much two sets can share, so that only
+pairs that may reach the similarity leave the block to have their full sets compared.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ from glowcart.session import cut_lineage
 # A pair at a similarity of 0.8 shares one of 32 bands of 6 coordinates with probability 0.99994.
 BANDS, BAND_ROWS = 32, 6
 RING_BITS = 20
+# Buckets of more than SMALL_BUCKET documents are compared in blocks of about BLOCK, by counts in BINS bins.
+SMALL_BUCKET, BLOCK, BINS = 64, 512, 256
 # Odd constants: one weight for each word of a shingle, by powers; and a final mix.
 WORD_WEIGHT, MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
@@ -83,6 +88,52 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, n long, same binary, bands array<long>")
 
 
+def _bin_counts(docs: DataFrame, size: int) -> DataFrame:
+    """(id, counts): how many of a document's shingles fall into each bin, as 32-bit numbers."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = [(shingle_set(t.as_py(), size) % np.uint64(BINS)).astype(np.int64) for t in batch.column(1)]
+            counts = [np.bincount(b, minlength=BINS).astype(np.uint32).tobytes() for b in bins]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], names=["id", "counts"])
+    return docs.mapInArrow(count, "id long, counts binary").dropDuplicates(["id"])
+
+
+def _block_pairs(parts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different parts in a bucket that may be similar enough, without a row for each pair.
+
+    Only documents outside a bucket's largest part ask; they meet all of the bucket. Both sides are dealt
+    into blocks, so a task holds at most about two blocks of fixed-size counts, however large the bucket.
+    """
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(cell["counts"]), np.uint32).reshape(-1, BINS)
+        ids, n, part, asks = (cell[c].to_numpy() for c in ("id", "n", "part", "asks"))
+        there, found = np.flatnonzero(~asks), []
+        members = counts[there]
+        for i in np.flatnonzero(asks):
+            shared = np.minimum(members, counts[i]).sum(axis=1, dtype=np.int64)
+            near = there[(100 * shared >= percent * (n[there] + n[i] - shared)) & (part[there] != part[i])]
+            found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], axis=1))
+        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
+
+    bucket = ["band", "value"]
+    largest = (parts.groupBy(*bucket, "part").agg(F.count("*").alias("c")).groupBy(*bucket)
+               .agg(F.max(F.struct("c", "part")).alias("largest"), F.sum("c").alias("c")))
+    largest = cut_lineage(largest.select(
+        *bucket, F.col("largest.part").alias("main"), F.ceil(F.col("c") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.col("c") - F.col("largest.c")) / BLOCK).cast("int").alias("ask_blocks")))
+    rows = parts.join(broadcast_if_bounded(largest, largest.count()), bucket)
+    dealt = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    columns = [*bucket, "id", "n", "part"]
+    members = rows.select(*columns, F.lit(False).alias("asks"), dealt("blocks").alias("block"), each("ask_blocks").alias("ask_block"))
+    asking = rows.where("part != main").select(
+        *columns, F.lit(True).alias("asks"), each("blocks").alias("block"), dealt("ask_blocks").alias("ask_block"))
+    ids = cut_lineage(parts.select("id").distinct())
+    counts = _bin_counts(docs.join(broadcast_if_bounded(ids, ids.count()), "id", "left_semi"), size)
+    return (members.union(asking).join(counts, "id").groupBy(*bucket, "block", "ask_block")
+            .applyInPandas(compare, "a long, b long").distinct())
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets have a Jaccard similarity of ``percent`` or more."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +182,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     joined = connected_components(links).withColumnsRenamed({"node": "id", "component": "part"})
 
     parts = buckets.join(joined, "id", "left").withColumn("part", F.coalesce("part", "id"))
-    mixed = parts.groupBy("band", "value").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q")
-    parts = parts.join(mixed.select("band", "value"), ["band", "value"], "left_semi").select("band", "value", "id", "n", "part")
-    others = parts.withColumnsRenamed({"id": "b", "n": "n_b", "part": "part_b"})
-    rest = (parts.withColumnsRenamed({"id": "a", "n": "n_a"}).join(others, ["band", "value"])
-            .where("a < b and part != part_b"))
-    more = _confirmed(_alike(rest, percent).join(links, ["a", "b"], "left_anti"), docs, size, percent)
+    mixed = (parts.groupBy("band", "value").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("c"))
+             .where("p != q").select("band", "value", "c"))
+    parts = cut_lineage(parts.select("band", "value", "id", "n", "part").join(mixed, ["band", "value"]))
+    small = parts.where(F.col("c") <= SMALL_BUCKET).drop("c")
+    others = small.withColumnsRenamed({"id": "b", "n": "n_b", "part": "part_b"})
+    rest = _alike(small.withColumnsRenamed({"id": "a", "n": "n_a"}).join(others, ["band", "value"])
+                  .where("a < b and part != part_b"), percent)
+    large = _block_pairs(parts.where(F.col("c") > SMALL_BUCKET).drop("c"), docs, size, percent)
+    more = _confirmed(rest.union(large).distinct(), docs, size, percent)
     whole = connected_components(links.union(more).union(copies)).withColumnsRenamed({"node": "id"})
     component = F.coalesce("component", "id")
     return (sketches.select("id", "n").join(whole, "id", "left")

@@ -50,7 +50,10 @@ def test_token_counts_equal_the_library_for_any_chunk_size(docs):
         assert all(token_count.count_text(machine, text or "", size) == n for size in (1, 2, 7))
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("small_bucket, block", [(near_dedup.SMALL_BUCKET, near_dedup.BLOCK), (1, 2)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, small_bucket, block):
+    monkeypatch.setattr(near_dedup, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     base = [f"w{i}" for i in range(60)]
     texts = [None, "", "one two", "One TWO", *[" ".join(base[:60 - i] + [f"x{i}y{j}" for j in range(i)]) for i in range(0, 12, 2)]]
     texts += [" ".join(base), "quite another text of its own kind"]

@@ -5,10 +5,15 @@ language the markup declares, the address suffix, and which languages the host p
 declaration or a suffix is worth is learned from the corpus itself, by counting how often it goes with each
 language by text alone. Host shares are smoothed towards the host's domain, and those towards all
 records, so that a host with few pages says little and a host with many says much.
+
+A text may also be in none of the known languages, or in no language at all. Such texts are told by a
+background in which all byte triples are equally likely: a known language makes its own texts far likelier
+than that, and other texts less likely, as most of their triples are rare in it.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,8 +30,11 @@ from glowcart.session import cut_lineage
 
 BUCKETS = 1 << 14
 # A text counts as at most this many independent byte triples: neighbouring ones overlap, and without a
-# limit a long text would silence all other evidence, even if it is in none of the known languages.
+# limit a long text would silence all other evidence.
 TEXT_WEIGHT = 40.0
+# The share of texts expected to be in no known language. It is fixed, so that neither a wrong declaration nor
+# a large host can argue a foreign text into a known language; a text of a few letters needs more than oddness.
+UNKNOWN_SHARE = 0.001
 SMOOTHING = 5.0        # records that the wider group's shares count as
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -37,11 +45,11 @@ class TextModel:
     log_p: np.ndarray   # [BUCKETS, language]
 
     def score(self, text: str) -> list[float] | None:
-        """Log likelihood by language, less that of the best; null without letters."""
+        """Log likelihood by language and, last, of the background, less the greatest; null without letters."""
         found = triples(text)
         if not len(found) or not self.languages:
             return None
-        total = self.log_p[found].mean(axis=0) * min(len(found), TEXT_WEIGHT)
+        total = np.append(self.log_p[found].mean(axis=0), -np.log(BUCKETS)) * min(len(found), TEXT_WEIGHT)
         return (total - total.max()).tolist()
 
 
@@ -56,8 +64,8 @@ def triples(text: str) -> np.ndarray:
 
 def train_text_model(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 4_000) -> TextModel:
     """Fit byte-triple frequencies for each language on at most about ``max_rows`` labelled rows, drawn
-    evenly by a hash of their text. Rows without a text or a label are left out."""
-    labelled = labelled.select(F.col(text).alias("text"), F.lower(F.trim(lang)).alias("lang")).where("text != '' and lang != ''")
+    evenly by a hash of their text. Rows without a text or a label, or labelled ``und``, are left out."""
+    labelled = labelled.select(F.col(text).alias("text"), F.lower(F.trim(lang)).alias("lang")).where("text != '' and lang not in ('', 'und')")
     share = min(1.0, max_rows / max(1, labelled.count()))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,10 +95,11 @@ def identify(records: DataFrame, model: TextModel, key: str, text: str, declared
 
     The other names are columns of text: what the markup declares, the address suffix, the host and its
     domain. Null evidence counts as a value of its own. A text without letters has language ``und``
-    with probability 1, whatever is declared. Repeated rows each get a result. Without a trained
-    language everything is ``und``.
+    with probability 1, whatever is declared. So is, with its probability, a text that the background explains
+    better than every trained language. Repeated rows each get a result. Without a trained language
+    everything is ``und``.
     """
-    names, n = model.languages, len(model.languages)
+    names, n = [*model.languages, "und"], len(model.languages)
     shared = records.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<double>")
@@ -102,7 +111,7 @@ def identify(records: DataFrame, model: TextModel, key: str, text: str, declared
         F.col(key).alias("id"), score(F.coalesce(F.col(text), F.lit(""))).alias("text_score"), F.substring(clean(declared), 1, 2).alias("declared"),
         clean(suffix).alias("suffix"), clean(host).alias("host"), clean(domain).alias("domain")))
     best = lambda scores: F.array_position(scores, F.array_max(scores))
-    known = scored.where(F.col("text_score").isNotNull()).withColumn("best", best(F.col("text_score")))
+    known = scored.where(F.col("text_score").isNotNull()).withColumn("best", best(F.col("text_score"))).where(F.col("best") <= n)
     counts = [F.count(F.when(F.col("best") == i + 1, 1)).cast("double") for i in range(n)]
     if not n:
         return scored.select(F.col("id").alias(key), F.lit("und").alias("language"), F.lit(1.0).alias("probability"), F.lit(None).cast("string").alias("text_language"))
@@ -122,11 +131,15 @@ def identify(records: DataFrame, model: TextModel, key: str, text: str, declared
     def evidence(i: int) -> Column:
         at = lambda name: F.get(F.coalesce(name, "overall"), F.lit(i))
         # P(value | language) is P(language | value) / P(language), but for a constant.
-        return (F.get("text_score", F.lit(i)) + F.log(at("host_p")) + F.log(at("declared_p")) + F.log(at("suffix_p"))
-                - 2 * F.log(F.get("overall", F.lit(i))))
-    fused = fused.select("id", "text_score", F.array(*map(evidence, range(n))).alias("scores"))
-    fused = fused.withColumn("top", F.array_max("scores"))
-    total = F.aggregate(F.transform("scores", lambda s: F.exp(s - F.col("top"))), F.lit(0.0), lambda a, b: a + b)
+        return F.log(at("host_p")) + F.log(at("declared_p")) + F.log(at("suffix_p")) - 2 * F.log(F.get("overall", F.lit(i)))
+    summed = lambda logs, top: F.aggregate(F.transform(logs, lambda s: F.exp(s - F.col(top))), F.lit(0.0), lambda a, b: a + b)
+    fused = fused.select("id", "text_score", F.array(*map(evidence, range(n))).alias("prior")).withColumn("top", F.array_max("prior"))
+    # The other evidence only shares out among the known languages what the unknown leave.
+    fused = fused.withColumn("all", F.col("top") + F.log(summed("prior", "top")) - math.log(1 - UNKNOWN_SHARE))
+    scores = [F.get("text_score", F.lit(i)) + F.get("prior", F.lit(i)) - F.col("all") for i in range(n)]
+    scores.append(F.get("text_score", F.lit(n)) + math.log(UNKNOWN_SHARE))
+    fused = fused.select("id", "text_score", F.array(*scores).alias("scores")).withColumn("top", F.array_max("scores"))
+    total = summed("scores", "top")
     name = lambda scores: F.get(literal_array(names, "string"), (best(scores) - 1).cast("int"))
     return fused.select(F.col("id").alias(key), F.coalesce(name(F.col("scores")), F.lit("und")).alias("language"),
                         F.coalesce(1 / total, F.lit(1.0)).alias("probability"), name(F.col("text_score")).alias("text_language"))

@@ -143,6 +143,18 @@ def test_language_evidence(spark):
     assert {r.id: r.language for r in found.collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_texts_in_no_known_language_are_undetermined(spark):
+    rows = [("the cat and the dog of the house", "en")] * 2000 + [("der hund und die katze in dem haus", "de")] * 2000
+    model = language_id.train_text_model(spark.createDataFrame(rows, "text string, lang string"))
+    # The fourth text is random letters made up for the test.
+    texts = ["Все люди рождаются свободными и равными", "人人生而自由在尊严和权利上一律平等", "Kaikki ihmiset syntyvät vapaina ja tasavertaisina",
+             "xq zvkw pjqh wzxk vvbq jkxz qqpw", "the dog and the cat", *["the cat of the house"] * 50]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumns({"declared": F.lit("en"), "host": F.lit("h")})
+    got = {r.id: r for r in language_id.identify(table, model, "id", "text", "declared", "host", "host", "host").collect()}
+    assert [got[i].language for i in range(6)] == ["und"] * 4 + ["en"] * 2
+    assert all(r.probability > 0.9 for r in got.values())
+
+
 def test_replies_are_linked_by_what_they_quote(spark):
     # Made-up chat turns.
     turns = [(1, 0, "first line\nsecond line"), (1, 1, "> Second  line\nmy answer"), (1, 2, "> > second line\n> my answer\nand mine"),

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from glowcart.llm import byte_bpe, components, decontamination, fingerprints, language_id, near_dedup
 from glowcart.llm import quotation, token_count, toxicity, url_filter, warc
 
@@ -163,3 +164,25 @@ def test_replies_are_linked_by_what_they_quote(spark):
     got = {(r.conv_id, r.turn): (r.thread, r.reply_to, r.text) for r in quotation.reply_ordered(table).collect()}
     assert got == {(1, 0): (0, None, "first line\nsecond line"), (1, 1): (0, 0, "my answer"), (1, 2): (0, 1, "and mine"),
                    (1, 3): (3, None, "alone"), (2, 0): (0, None, "other talk"), (2, 1): (1, None, ""), (None, 0): (0, None, "no talk")}
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_stages_judge_rows_whose_ids_are_null_or_repeated(spark, scratch, written):
+    passage, copied = " ".join(f"b{i}" for i in range(20)), " ".join(f"c{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    plain = "the cat and the dog of the house"
+    rows = [(None, "123 !!"), (None, plain), (7, "456"), (7, "again the house and the cat"), (None, passage), (8, passage), (8, "the dog of the cat"),
+            (None, copied), (9, copied), (9, copied), (5, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("h")})
+    if written:
+        docs.repartition(3).write.parquet(f"{scratch}/documents.parquet")
+        docs = spark.read.parquet(f"{scratch}/documents.parquet")
+
+    def left(stage):
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        return sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    less = lambda *gone: sorted((r for i, r in enumerate(rows) if i not in gone), key=str)
+    assert left(corpus_pipeline.keep_known_languages) == less(0, 2)
+    assert left(corpus_pipeline.drop_benchmark_leaks) == less(4, 5)
+    assert left(corpus_pipeline.drop_near_duplicates) == less(4, 7, 8, 9)

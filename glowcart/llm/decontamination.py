@@ -1,26 +1,30 @@
 """Documents that hold benchmark passages, found by spaced seeds and verified with substitutions.
 
-A seed is the hash of four words at fixed offsets from a start; the words between them are ignored. Two
-texts that share a passage share seeds even where single words were replaced, as long as no replaced
-word falls on an offset. Equal seeds of a document and a benchmark item name an alignment of the two.
-Where two seeds agree on an alignment, the item's words are compared with the document's under it. A
-document is contaminated if nearly all words agree over a long enough run, or over the whole item.
+A seed is the hash of a few words at fixed offsets from a start; the words between them are ignored. The
+offsets are chosen so that no passage is missed: the places of a run of words are dealt to classes in turn, and
+with few replaced words some classes stay whole. A seed reads four words of the classes that are left, for each
+choice of classes that the replaced words can spoil. For runs of 13 words with two replaced ones, this takes
+one set of offsets, moved along the text.
+
+Equal seeds of a document and a benchmark item name an alignment of the two, under which their words are
+compared. A document is contaminated if nearly all words agree over a long enough run, or over the whole item.
 
 Everything runs as DataFrame expressions and joins.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.functions.plan import broadcast_if_bounded
 from glowcart.session import cut_lineage
 
-# The offsets of the words that a seed reads. Each set ignores other words than the next one.
-SEED_OFFSETS = ((0, 1, 2, 4), (0, 2, 3, 5), (0, 1, 4, 6))
-# Items with fewer words say too little to accuse a document that holds them.
-LEAST_ITEM_WORDS = 6
+# Words that a seed reads, if as many are sure to be left.
+SEED_WORDS = 4
 
 
 def words(text: Column) -> Column:
@@ -33,14 +37,26 @@ def let(value: Column, then) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, seed): the seeds of every start position. Offsets past the end read a zero."""
+def seed_offsets(run: int, replaced: int) -> set[tuple[int, ...]]:
+    """Offsets of the words that seeds read, so that one finds any ``run`` words of which ``replaced`` differ."""
+    reads = min(SEED_WORDS, run - replaced)
+    for classes in range(replaced + 1, run + 1):
+        left = [[i for i in range(run) if i % classes in kept] for kept in combinations(range(classes), classes - replaced)]
+        if min(map(len, left)) >= reads:
+            break
+    return {tuple(i - places[0] for i in places[:reads]) for places in left}
+
+
+def _seeds(texts: DataFrame, key: str, offsets: list[tuple[int, ...]]) -> DataFrame:
+    """(key, at, seed): the seeds of every start from which all offsets lie within the text."""
     def seeds(hashes: Column) -> Column:
-        return F.transform(hashes, lambda first, at: F.array(*[F.xxhash64(
-            F.lit(number), first, *[F.coalesce(F.get(hashes, at + o), F.lit(0)) for o in others])
-            for number, (_, *others) in enumerate(SEED_OFFSETS)]))
+        def read(places: tuple[int, ...]) -> Column:
+            starts = F.when(F.size(hashes) > places[-1], F.sequence(F.lit(0), F.size(hashes) - 1 - places[-1]))
+            return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(
+                F.lit(",".join(map(str, places))), *[F.get(hashes, at + o) for o in places]).alias("seed")))
+        return F.array_compact(F.array(*map(read, offsets)))
     every = let(F.transform("words", lambda w: F.xxhash64(w)), seeds)
-    return texts.select(key, F.posexplode(every).alias("at", "seeds")).select(key, "at", F.explode("seeds").alias("seed"))
+    return texts.select(key, F.explode(every).alias("seeds")).select(key, F.inline("seeds"))
 
 
 def _agreement(words: Column, item: Column, begin: Column, run: Column) -> Column:
@@ -56,22 +72,27 @@ def _agreement(words: Column, item: Column, begin: Column, run: Column) -> Colum
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                 item: str = "item_id", run_words: int = 13, agreement: float = 0.8) -> DataFrame:
+                 item: str = "item_id", run_words: int = 13, agreement: float = 0.8, least_words: int = 1) -> DataFrame:
     """(key, item, n_words, n_equal, start) for each document and benchmark item that it holds.
 
     A document holds an item if, under one alignment, at least ``agreement`` of the words agree in a run of
     ``run_words`` words, or of the whole item if that is shorter; ``start`` is the run's first word in the
-    document. Items and documents without text, items of fewer than 6 words and rows with a null key
-    match nothing. Rows that repeat a key give one result. Other columns are ignored.
+    document. An item of one to four words must thus occur as it is. Items and documents without words, items of
+    fewer than ``least_words`` words and rows with a null key match nothing. Rows that repeat a key give one
+    result. Other columns are ignored.
     """
-    items = (benchmark.select(F.col(item).alias("item"), words(F.col(text)).alias("words"))
-             .where(F.col("item").isNotNull() & (F.size("words") >= LEAST_ITEM_WORDS)).distinct())
+    items = cut_lineage(benchmark.select(F.col(item).alias("item"), words(F.col(text)).alias("words"))
+                        .where(F.col("item").isNotNull() & (F.size("words") >= max(1, least_words))).distinct())
     docs = docs.select(F.col(key).alias("doc"), words(F.col(text)).alias("words")).where(F.col("doc").isNotNull())
-    item_seeds = cut_lineage(_seeds(items, "item").withColumnRenamed("at", "item_at"))
-    hits = _seeds(docs, "doc").join(broadcast_if_bounded(item_seeds, item_seeds.count()), "seed")
+    # At most one length for each run up to ``run_words``.
+    runs = [r[0] for r in items.select(F.least(F.size("words"), F.lit(run_words))).distinct().collect()]
+    offsets = sorted(set().union(*[seed_offsets(n, n - math.ceil(n * agreement)) for n in runs]))
+    if not offsets:
+        offsets = [(0,)]
+    item_seeds = cut_lineage(_seeds(items, "item", offsets).withColumnRenamed("at", "item_at"))
+    hits = _seeds(docs, "doc", offsets).join(broadcast_if_bounded(item_seeds, item_seeds.count()), "seed")
     # The alignment: at which of the document's words the item would begin.
-    aligned = hits.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("begin")).agg(F.count("*").alias("c"))
-    aligned = cut_lineage(aligned.where("c > 1").select("doc", "item", "begin"))
+    aligned = cut_lineage(hits.select("doc", "item", (F.col("at") - F.col("item_at")).alias("begin")).distinct())
     # Written out, so that both word lists are plain columns and not split anew for each comparison.
     both = cut_lineage(docs.join(broadcast_if_bounded(aligned, aligned.count()), "doc")
                        .join(items.withColumnRenamed("words", "item_words"), "item"))

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.functions.plan import literal_array
+from glowcart.functions.plan import broadcast_if_bounded, literal_array
+from glowcart.llm.samples import drawn
 from glowcart.llm.text_batches import use_text_batches
 from glowcart.llm.url_filter import split_address
 from glowcart.session import cut_lineage
@@ -62,11 +63,12 @@ def triples(text: str) -> np.ndarray:
     return ((raw[:-2] * 961 + raw[1:-1] * 31 + raw[2:]) * 40503 >> 4) % BUCKETS
 
 
-def train_text_model(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 4_000) -> TextModel:
-    """Fit byte-triple frequencies for each language on at most about ``max_rows`` labelled rows, drawn
-    evenly by a hash of their text. Rows without a text or a label, or labelled ``und``, are left out."""
+def train_text_model(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 2_000) -> TextModel:
+    """Fit byte-triple frequencies for each language on at most about ``rows_per_language`` labelled rows of it,
+    drawn evenly by a hash of their text. Rows without a text or a label, or labelled ``und``, are left out."""
     labelled = labelled.select(F.col(text).alias("text"), F.lower(F.trim(lang)).alias("lang")).where("text != '' and lang not in ('', 'und')")
-    share = min(1.0, max_rows / max(1, labelled.count()))
+    sizes = cut_lineage(labelled.groupBy("lang").agg(F.count("*").alias("rows")))
+    n_languages = sizes.count()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -74,10 +76,12 @@ def train_text_model(labelled: DataFrame, text: str = "text", lang: str = "lang"
                 n = np.bincount(np.concatenate([triples(t) for t in texts]), minlength=BUCKETS)
                 yield pd.DataFrame({"lang": name, "bucket": np.flatnonzero(n), "n": n[n > 0]})
 
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = (sample.mapInPandas(count, "lang string, bucket int, n long")
+    sample = labelled.join(broadcast_if_bounded(sizes, n_languages), "lang").where(drawn(F.col("text"), F.col("rows"), rows_per_language))
+    counts = (sample.select("text", "lang").mapInPandas(count, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())   # BUCKETS rows a language at most
     languages = sorted(counts["lang"].unique())
+    if n_languages and not languages and not labelled.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no labelled text was drawn; raise rows_per_language")
     table = np.full((BUCKETS, len(languages)), 0.5)
     table[counts["bucket"], [languages.index(x) for x in counts["lang"]]] += counts["n"]
     return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))

@@ -175,11 +175,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_eviden
     any toxic label the model scores every text 0. Of repeated ids the greatest label counts.
     """
     labels = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    n = labels.count()
-    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / max(1, n))))
+    n, n_toxic = labels.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not n_toxic:
+        return ToxicityModel()
+    labels = labels.where(drawn(F.col("doc_id"), n, max_rows))
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if not sizes.get(1):
-        return ToxicityModel()
+        raise ValueError("no toxic document was drawn; raise max_rows")
     text = F.coalesce("text", F.lit("")).alias("text")
     labelled = docs.select("doc_id", text).join(F.broadcast(labels), "doc_id").select("text", "toxic")
     toxic, clean = F.col("n_toxic"), F.col("n_clean")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MEMBER_COLUMNS = ["user_id", "nickname", "joined_at", "grade", "gender", "birth_year", "skin_type", "skin_concerns",
@@ -40,6 +40,44 @@ def merge_member_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
+def closed_accounts(changes: DataFrame) -> DataFrame:
+    """Users (user_id) whose last change is a delete. Who joined again afterwards isn't among them."""
+    return (changes.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max_by("op", "change_id").alias("_op"))
+            .where(F.col("_op") == "delete").select("user_id"))
+
+
+def member_history(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row for each version of a member's attributes: valid from ``valid_from`` until before ``valid_to``.
+
+    Changes apply in ``change_id`` order. A change that is stamped earlier than one before it applies from that
+    one's time on, so versions of a member never overlap. A delete ends a version and starts none. The snapshot in
+    ``members`` is the version before a member's first change. Versions that are over at once are left out. The
+    open ones (``valid_to`` is null) are those of :func:`merge_member_changes`.
+    """
+    first = members.select("user_id", F.lit(None).cast("long").alias("change_id"), F.lit("insert").alias("op"),
+                           F.lit(None).cast("timestamp").alias("changed_at"), "joined_at", *CHANGED_COLUMNS)
+    later = changes.dropDuplicates(["change_id"]).select(
+        "user_id", "change_id", "op", "changed_at", F.lit(None).cast("timestamp").alias("joined_at"), *CHANGED_COLUMNS)
+    in_order = Window.partitionBy("user_id").orderBy(F.col("change_id").asc_nulls_first())
+    versions = first.unionByName(later).withColumn("valid_from", F.coalesce("joined_at", F.max("changed_at").over(in_order)))
+    versions = versions.withColumn("valid_to", F.lead("valid_from").over(in_order))
+    return (versions.where((F.col("op") != "delete") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+            .select("user_id", "valid_from", "valid_to", *CHANGED_COLUMNS))
+
+
+MEMBER_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM member_changes),
+t AS (SELECT *, max(changed_at) OVER (PARTITION BY user_id ORDER BY change_id) AS applies FROM c),
+v AS (
+  SELECT user_id, change_id, op, applies AS valid_from, grade, skin_type, region, marketing_opt_in FROM t
+  UNION ALL
+  SELECT user_id, -1, 'insert', joined_at, grade, skin_type, region, marketing_opt_in FROM members),
+n AS (SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY change_id) AS valid_to FROM v)
+SELECT user_id, valid_from, valid_to, grade, skin_type, region, marketing_opt_in
+FROM n WHERE op <> 'delete' AND (valid_to IS NULL OR valid_to > valid_from)
+"""
+
+
 MERGE_MEMBER_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT ON (change_id) * FROM member_changes),
 l AS (SELECT user_id, arg_max(c, change_id) AS last FROM c GROUP BY user_id),

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.operators import events as ev, mart, recommend as rc
+from glowcart.operators import events as ev, mart, members, recommend as rc
 from glowcart.session import checkpoint_root, cut_lineage, scratch_path
 from glowcart.sinks import cache, delivery, interaction_store, warehouse
 from glowcart.sources import snapshot
@@ -53,13 +53,11 @@ def warehouse_day_load(spark: SparkSession, folder: str, day=None, out: str | No
 def merged_interactions(spark: SparkSession, folder: str, day=None, store: str | None = None) -> DataFrame:
     """Interaction table after merging ``day`` (the lake's last day by default) into the store.
 
-    A new store starts from every day before ``day``; the day is then merged once.
+    A new store starts from every day before ``day``.
     """
     lake = _lake(spark, folder)
     day = day or _last_day(lake)
     store = store or scratch_path(spark, "interactions")
-    if not interaction_store.merged_days(spark, store) and not interaction_store._versions(spark, store):
-        interaction_store.initialise(spark, store, lake, day)
     return interaction_store.merge_day(spark, store, lake, day)
 
 
@@ -90,6 +88,12 @@ def dimension_snapshot(spark: SparkSession, folder: str, table: str = "members",
     return snapshot.snapshot_dimension(source, out or scratch_path(spark, f"dimension-{table}"))
 
 
+def member_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the dated history of all members' attributes as a warehouse dimension, and return it."""
+    history = members.member_history(read_table(spark, folder, "members"), read_table(spark, folder, "member_changes"))
+    return cut_lineage(history, out or scratch_path(spark, "member-history"))
+
+
 def lake_delivery(spark: SparkSession, folder: str, receiver=None, chunk_rows: int = 500) -> DataFrame:
     """Send the deduplicated lake events to a receiver in chunks and return the stored delivery log.
 

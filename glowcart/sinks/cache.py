@@ -7,6 +7,7 @@ leaves the previous version in use. Version names may be anything.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,28 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(f"{root.rstrip('/')}/version={version}")
 
 
+def erase_members(spark: SparkSession, root: str, members: DataFrame,
+                  remover: Callable[[Iterable[str]], None] | None = None) -> str | None:
+    """Publish the latest snapshot again without the entries of ``members`` (user_id), and return its version.
+
+    ``remover``, when given, first gets the keys to delete from a live cache, on the executors; deleting a key twice
+    must do no harm. Nothing is published if the snapshot has no such entry.
+    """
+    entries = read_latest(spark, root)
+    if entries is None:
+        return None
+    keys = members.select(F.concat(F.lit(KEY_PREFIX), F.col("user_id").cast("string")).alias("key"))
+    gone = entries.join(keys, "key", "left_semi")
+    if gone.isEmpty():
+        return latest_version(spark, root)
+    if remover is not None:
+        gone.select("key").foreachPartition(lambda rows: remover(r["key"] for r in rows))
+    version = f"{latest_version(spark, root)}-{uuid.uuid4().hex[:8]}"
+    entries.join(keys, "key", "left_anti").select("key", "value", F.lit(version).alias("version")) \
+        .write.parquet(f"{root.rstrip('/')}/version={version}")
+    return version
+
+
 def entries_to_lists(entries: DataFrame) -> DataFrame:
     """Expand cache entries back to (user_id, item_id, score, rank) rows."""
     parsed = F.from_json("value", "array<struct<rank:int,item_id:bigint,score:double>>")

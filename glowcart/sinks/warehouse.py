@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.operators import events as ev, mart
-from glowcart.sources.tables import scan_days
+from glowcart.sinks.lake import read_lake
 
 FACTS_TABLE = "facts"
 MART_TABLE = "mart"
@@ -68,8 +68,8 @@ def daily_batch(spark: SparkSession, lake: str | DataFrame, members: DataFrame,
     """
     d = _day(day)
     if isinstance(lake, str):
-        events = scan_days(spark, lake, d, d + dt.timedelta(days=1))
-        everything = spark.read.parquet(lake)
+        events = read_lake(spark, lake, d, d + dt.timedelta(days=1))
+        everything = read_lake(spark, lake)
     else:
         events = lake.where(F.col("day") == F.lit(d))
         everything = lake

@@ -83,8 +83,11 @@ def test_leaks_are_found_despite_replaced_words_and_clean_documents_left(spark):
     changed = [*passage[:9], "other", *passage[10:]]
     texts = [None, "", "clean text " * 50, "before " + " ".join(passage) + " after", "x " * 4000 + ", ".join(changed).upper()]
     benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, None), (3, ""), (4, "clean text")], "item_id long, text string")
-    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 1), (4, 1)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Items of two words count unless they are left out.
+    for least_words, short in ((6, set()), (1, {(2, 4)})):
+        found = decontamination.contaminated(docs, benchmark, least_words=least_words)
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 1), (4, 1)} | short
 
 
 def test_fingerprints_add_up_in_any_order(spark):

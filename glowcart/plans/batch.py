@@ -6,12 +6,10 @@ Each job has the signature ``(spark, folder) -> DataFrame``: it reads the tables
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.operators import audience, events as ev, mart, recommend
+from glowcart.operators import audience, events as ev, mart, paths, recommend
 from glowcart.sources.tables import read_table
 
 
@@ -143,9 +141,5 @@ def full_member_lists(spark: SparkSession, folder: str) -> DataFrame:
                                      recommend.popular_list(inter, 100), purchases)
 
 
-def late_landed_days(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Days with rows landed after their batch, as of the lake's last landing by default."""
-    lake = _lake(spark, folder)
-    if as_of is None:
-        as_of = lake.agg(F.max("received_at")).first()[0] or dt.datetime(1970, 1, 1)
-    return ev.late_days(lake, as_of)
+def frequent_item_paths(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return paths.session_item_paths(_deduped(spark, folder), k)

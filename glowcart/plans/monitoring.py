@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.operators import logs as lg, messages as msg, metrics as mt
+from glowcart.session import scratch_path
 from glowcart.sources.tables import read_table
 
 
@@ -17,16 +18,26 @@ def decoded_bus_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msg.parse_events(read_table(spark, folder, "bus_messages"))
 
 
-def checked_bus_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return msg.validate_events(read_table(spark, folder, "bus_messages"))
+def checked_bus_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write valid messages to ``valid`` and rejected ones to ``rejected`` below ``out``, and return both with the reason."""
+    out = out or scratch_path(spark, "checked-messages")
+    msg.write_checked(msg.check_messages(read_table(spark, folder, "bus_messages")), f"{out}/valid", f"{out}/rejected")
+    columns = ["seq_no", "stream", "event_id"]
+    valid = spark.read.parquet(f"{out}/valid").select(*columns, F.lit(None).cast("string").alias("reason"))
+    return valid.union(spark.read.parquet(f"{out}/rejected").select(*columns, "reason"))
 
 
 def bus_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return msg.quarantine_report(read_table(spark, folder, "bus_messages"))
 
 
-def parsed_service_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return lg.parse_access_logs(read_table(spark, folder, "access_logs"))
+def parsed_service_logs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write parsed lines to ``parsed`` and raw lines that no pattern fits to ``quarantine`` below ``out``; return all as parsed."""
+    logs, out = read_table(spark, folder, "access_logs"), out or scratch_path(spark, "service-logs")
+    lg.write_parsed_logs(logs, f"{out}/parsed", f"{out}/quarantine")
+    fields = spark.read.parquet(f"{out}/parsed")
+    unparsed = spark.read.parquet(f"{out}/quarantine").drop("line").withColumn("kind", F.lit("unparsed"))
+    return fields.unionByName(unparsed, allowMissingColumns=True)
 
 
 def service_log_index(spark: SparkSession, folder: str) -> DataFrame:

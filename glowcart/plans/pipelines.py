@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.operators import events as ev, mart, members, recommend as rc
+from glowcart.operators import events as ev, mart, members, recommend as rc, retention
 from glowcart.session import checkpoint_root, cut_lineage, scratch_path
 from glowcart.sinks import cache, delivery, interaction_store, warehouse
 from glowcart.sources import snapshot
@@ -71,14 +71,33 @@ def affinity_cache_snapshot(spark: SparkSession, folder: str, version: str = "1"
     return cache.publish_cache(lists, root, version, writer)
 
 
-def backfill_late_days(spark: SparkSession, folder: str, warehouse_root: str, as_of=None) -> list[dt.date]:
-    """Rerun the daily batch for every day with rows landed after its batch ran."""
+def backfill_late_days(spark: SparkSession, folder: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Rerun the daily batch for every day with rows that landed after its batch; returns those days with their late rows.
+
+    Rows landed until ``as_of`` count, all by default. ``out`` is the warehouse whose days are replaced.
+    """
     lake = _lake(spark, folder)
     if as_of is None:
-        as_of = lake.agg(F.max("received_at")).first()[0]
-    days = [r["day"] for r in ev.late_days(lake, as_of).select("day").collect()]
-    return warehouse.backfill_days(spark, lake, read_table(spark, folder, "members"),
-                                   read_table(spark, folder, "products"), warehouse_root, days)
+        as_of = lake.agg(F.max("received_at")).first()[0] or dt.datetime(1970, 1, 1)
+    late = cut_lineage(ev.late_days(lake, as_of))
+    days = [r["day"] for r in late.select("day").collect()]
+    if days:
+        warehouse.backfill_days(spark, lake, read_table(spark, folder, "members"), read_table(spark, folder, "products"),
+                                out or scratch_path(spark, "warehouse"), days)
+    return late
+
+
+def repeat_purchase_rates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write per month and category the share of buyers who buy there again within 30 days, and return it."""
+    purchases = retention.all_purchases(read_table(spark, folder, "purchase_history"), ev.dedupe_events(_lake(spark, folder)))
+    rates = retention.repeat_purchase_rate(purchases, read_table(spark, folder, "products"))
+    return cut_lineage(rates, out or scratch_path(spark, "repeat-purchases"))
+
+
+def merged_members(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the member table as it is after all change records, and return it."""
+    merged = members.merge_member_changes(read_table(spark, folder, "members"), read_table(spark, folder, "member_changes"))
+    return cut_lineage(merged, out or scratch_path(spark, "members"))
 
 
 def dimension_snapshot(spark: SparkSession, folder: str, table: str = "members", key: str = "user_id",
@@ -107,5 +126,5 @@ def lake_delivery(spark: SparkSession, folder: str, receiver=None, chunk_rows: i
         if "://" in local:
             raise ValueError("pass a receiver: the checkpoint root is not a mounted folder")
         receiver = delivery.FolderReceiver(f"{local}/delivered-{uuid.uuid4().hex[:12]}")
-    log = delivery.deliver_with_retry(ev.dedupe_events(_lake(spark, folder)), receiver, chunk_rows)
+    log = delivery.deliver_with_retry(cut_lineage(ev.dedupe_events(_lake(spark, folder))), receiver, chunk_rows)
     return cut_lineage(log, scratch_path(spark, "delivery-log"))

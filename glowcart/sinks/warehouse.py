@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowcart.operators import events as ev, mart
+from glowcart.session import cut_lineage
 from glowcart.sinks.lake import read_lake
 
 FACTS_TABLE = "facts"
@@ -90,9 +91,26 @@ def daily_batch(spark: SparkSession, lake: str | DataFrame, members: DataFrame,
 
 def backfill_days(spark: SparkSession, lake: str | DataFrame, members: DataFrame, products: DataFrame,
                   warehouse: str, days) -> list[dt.date]:
-    """Rerun the daily batch for each listed day (a short list: at most one entry per calendar day)."""
-    done = []
-    for d in sorted({_day(x) for x in days}):
-        daily_batch(spark, lake, members, products, warehouse, d).count()
-        done.append(d)
-    return done
+    """Rerun the daily batch for all listed days at once, and replace them in the warehouse.
+
+    Each day gets what :func:`daily_batch` would write for it, from one pass over the lake.
+    """
+    days = sorted({_day(d) for d in days})   # at most one entry per calendar day
+    events = read_lake(spark, lake) if isinstance(lake, str) else lake
+    listed = F.col("day").isin(days)
+    rows = events.where(listed)
+    copies = events.where(~listed).join(rows.select("event_id"), "event_id", "left_semi")
+    kept = ev.dedupe_events(rows.unionByName(copies)).where(listed)
+    facts = cut_lineage(ev.enrich_events(kept, members, products))
+    _replace_days(facts, f"{warehouse}/{FACTS_TABLE}", days)
+    _replace_days(mart.daily_mart(facts), f"{warehouse}/{MART_TABLE}", days)
+    return days
+
+
+def _replace_days(rows: DataFrame, table_path: str, days: list[dt.date]) -> None:
+    rows = cut_lineage(rows)
+    rows.repartition("day").write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("day").parquet(table_path)
+    filled = {r.day for r in rows.select("day").distinct().collect()}
+    for day in days:
+        if day not in filled:   # Spark leaves days without new rows as they were
+            load_warehouse_day(rows, table_path, day)

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLE_NAMES = ["bus_messages", "lake_events", "members", "member_changes", "products", "access_logs",
-               "metric_samples", "load_requests", "search_requests"]
+               "metric_samples", "load_requests", "search_requests", "purchase_history", "dead_letters"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

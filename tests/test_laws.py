@@ -175,6 +175,38 @@ def test_train_and_publish_writes_full_lists(spark, small_dir, scratch):
     assert os.path.isdir(f"{scratch}/model/version=v1")
 
 
+def test_busy_members_get_full_lists(spark):
+    from glowcart.schemas import LAKE_EVENTS, MEMBERS, PRODUCTS
+    import datetime as dt, tempfile
+    at = dt.datetime(2026, 3, 1)
+    folder = tempfile.mkdtemp(prefix="glowcart-test-")
+    # Made up for the test: 200 products, of which the first member bought the most popular 180 and viewed the others.
+    def event(n, user, kind, item):
+        return (n, at, user, "s", kind, item, None, None, "web", {}, at, at.date())
+    events = [event(i, 1, "purchase" if i <= 180 else "view", i) for i in range(1, 201)] + [event(500 + i, 2, "click", i) for i in range(1, 181)]
+    spark.createDataFrame(events, LAKE_EVENTS).write.parquet(f"{folder}/lake_events.parquet")
+    spark.createDataFrame([(u, f"m{u}", at, "gold", None, None, None, None, None, None, at) for u in (1, 2, 3)], MEMBERS).write.parquet(f"{folder}/members.parquet")
+    spark.createDataFrame([(i, str(i), str(i), "b", "makeup", "x", None, None, at, [], "", True) for i in range(1, 201)], PRODUCTS).write.parquet(f"{folder}/products.parquet")
+    lists = {r.key: [e["item_id"] for e in json.loads(r.value)] for r in models.train_and_publish(spark, folder).collect()}
+    assert {k: len(set(v)) for k, v in lists.items()} == {"rec:1": 10, "rec:2": 10, "rec:3": 10}
+    assert min(lists["rec:1"]) > 180
+
+
+def test_models_are_compared_on_the_same_members_and_products(spark, small_dir):
+    rows = {r["model"]: r for r in models.compare_models(spark, small_dir, steps=2).collect()}
+    assert set(rows) == {"hybrid", "als", "popularity"}
+    users = learning.affinity_holdout_metrics(spark, small_dir).first()["users"]
+    assert all(r["users"] == users for r in rows.values())
+    assert all(0 <= r[m] <= 1 for r in rows.values() for m in ("precision", "recall", "map", "ndcg"))
+
+
+def test_copies_that_outlive_the_stream_state_count_once(spark):
+    from glowcart.streaming import live
+    rows = [(1, "2026-03-01 10:00:00", "2026-03-01 10:00:01"), (1, "2026-03-01 12:00:00", "2026-03-01 12:00:01"), (2, "2026-03-01 10:00:00", None)]
+    written = spark.createDataFrame(rows, "event_id long, ts string, received_at string")
+    assert sorted(tuple(r)[:2] for r in live.first_arrivals(written).collect()) == [(1, rows[0][1]), (2, rows[2][1])]
+
+
 def test_sliced_ordering_and_sessions_match_brute_force(spark):
     import datetime as dt
 

@@ -20,10 +20,15 @@ KNOWN_EVENT_TYPES = ("view", "click", "cart", "purchase", "search", "signup", "e
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 
 
+# All Unicode white space: tab to carriage return, space, next line, and the wider and narrower spaces.
+WHITE_SPACE = ("\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
 def clean_text(col: Column | str) -> Column:
-    """Trim surrounding spaces and lower-case, so case and padding do not split groups."""
+    """Remove surrounding white space and lower-case, so case and padding do not split groups."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.trim(c, F.lit(WHITE_SPACE)))
 
 
 def event_weight(event_type: Column | str = "event_type") -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glowcart.functions.columns import bucket_start
+from glowcart.operators.logs import PARSE_ACCESS_LOGS_SQL
 
 
 def usable_samples(samples: DataFrame) -> DataFrame:
@@ -98,6 +99,19 @@ def endpoint_slo(requests: DataFrame, threshold_ms: float = 200.0) -> DataFrame:
             .withColumn("good_share", F.col("good") / F.col("requests")))
 
 
+def capacity_check(requests: DataFrame, needed: DataFrame) -> DataFrame:
+    """Per load test: the most requests a second over any minute, the run's error rate, and how much of the need that covers.
+
+    ``needed`` is the single row of :func:`glowcart.operators.logs.peak_request_rate`.
+    """
+    minutes = requests.groupBy("run_id", bucket_start("ts", 60)).agg(
+        F.count("*").alias("requests"), F.count_if(request_failed()).alias("errors"))
+    runs = minutes.groupBy("run_id").agg((F.max("requests") / 60).alias("tested_rps"),
+                                         (F.sum("errors") / F.sum("requests")).alias("error_rate"))
+    return (runs.withColumn("needed_rps", needed.scalar())
+            .withColumn("coverage", F.col("tested_rps") / F.col("needed_rps")))
+
+
 # DuckDB's isnan() misses NaNs with the sign bit set, so usable values are also checked by their text.
 _USABLE_VALUE_SQL = "value IS NOT NULL AND NOT isnan(value) AND lower(value::VARCHAR) NOT LIKE '%nan%'"
 
@@ -128,6 +142,17 @@ SELECT run_id, name AS endpoint, time_bucket(INTERVAL 1 MINUTE, ts AT TIME ZONE
 FROM load_requests GROUP BY 1, 2, 3
 """
 
+CAPACITY_CHECK_SQL = f"""
+WITH a AS (SELECT DISTINCT log_id, date_trunc('hour', line_time) AS hour, user_id FROM ({PARSE_ACCESS_LOGS_SQL})
+           WHERE kind = 'access' AND line_time IS NOT NULL),
+h AS (SELECT hour, count(*) AS lines, count(DISTINCT user_id) AS users FROM a GROUP BY 1 ORDER BY users DESC, hour LIMIT 1),
+m AS (SELECT run_id, epoch_us(ts) // 60000000 AS minute, count(*) AS n, count(*) FILTER (WHERE {_FAILED_SQL}) AS failed
+      FROM load_requests GROUP BY 1, 2),
+r AS (SELECT run_id, max(n) / 60 AS tested_rps, sum(failed) / sum(n) AS error_rate FROM m GROUP BY 1),
+q AS (SELECT (SELECT 280000 * lines / users / 3600 FROM h WHERE users > 0) AS needed_rps)
+SELECT run_id, tested_rps, error_rate, needed_rps, tested_rps / needed_rps AS coverage FROM r, q
+"""
+
 ENDPOINT_SLO_SQL = f"""
 SELECT run_id, name AS endpoint, count(*)::BIGINT AS requests,
   count(*) FILTER (WHERE NOT {_FAILED_SQL} AND duration_ms <= 200)::BIGINT AS good,

@@ -1,7 +1,9 @@
-"""Retention: who buys in a category again."""
+"""Retention: who buys in a category again, and who is about to run out of a product."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +34,36 @@ def repeat_purchase_rate(purchases: DataFrame, products: DataFrame, within_days:
             .withColumn("rate", F.col("repeat_buyers") / F.col("buyers")))
 
 
-REPEAT_PURCHASE_RATE_SQL = f"""
-WITH p AS (
+def recommend_replenishment(purchases: DataFrame, members: DataFrame, products: DataFrame, start: dt.date | str,
+                            days: int = 7, least_gaps: int = 5) -> DataFrame:
+    """Active products that members will probably have used up within ``days`` days from ``start``.
+
+    A product lasts as long as the median time between a buyer's consecutive purchase days of it, over all buyers.
+    Products with fewer than ``least_gaps`` such times are left out. Gaps are counted per length first, so a
+    bestseller's median comes from a few hundred counts. Purchases on or after ``start`` don't count.
+    """
+    first = F.lit(start).cast("date")
+    bought = purchases.where(F.col("item_id").isNotNull() & (F.col("day") < first)).distinct()
+    in_order = Window.partitionBy("user_id", "item_id").orderBy("day")
+    gaps = (bought.withColumn("gap", F.datediff("day", F.lag("day").over(in_order))).where(F.col("gap").isNotNull())
+            .groupBy("item_id", "gap").agg(F.count("*").alias("n")))
+    lasts = (gaps.groupBy("item_id").agg(F.percentile("gap", 0.5, F.col("n")).alias("interval_days"), F.sum("n").alias("gaps"))
+             .where(F.col("gaps") >= least_gaps).join(products.where("is_active").select("item_id"), "item_id", "left_semi"))
+    due = (bought.groupBy("user_id", "item_id").agg(F.max("day").alias("last_bought"))
+           .join(lasts, "item_id").withColumn("due_on", F.date_add("last_bought", F.ceil("interval_days").cast("int"))))
+    return (due.where((F.col("due_on") >= first) & (F.col("due_on") < F.date_add(first, days)))
+            .join(members.select("user_id"), "user_id", "left_semi")
+            .select("user_id", "item_id", "last_bought", "interval_days", "due_on"))
+
+
+_PURCHASE_DAYS_SQL = f"""
   SELECT user_id, item_id, CAST(purchased_at AT TIME ZONE 'UTC' AS DATE) AS day FROM (SELECT DISTINCT ON (line_id) * FROM purchase_history)
   UNION ALL
-  SELECT user_id, item_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) FROM ({sql_common.DEDUPED_EVENTS}) WHERE event_type = 'purchase'),
+  SELECT user_id, item_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) FROM ({sql_common.DEDUPED_EVENTS}) WHERE event_type = 'purchase'
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH p AS ({_PURCHASE_DAYS_SQL}),
 c AS (SELECT p.user_id, p.day, q.category FROM p LEFT JOIN products q USING (item_id) WHERE p.user_id IS NOT NULL),
 f AS (SELECT date_trunc('month', day)::DATE AS month, category, user_id, min(day) AS first FROM c GROUP BY ALL),
 r AS (SELECT f.*, EXISTS (SELECT 1 FROM c WHERE c.user_id = f.user_id AND c.category IS NOT DISTINCT FROM f.category
@@ -45,3 +72,14 @@ SELECT month, category, count(*)::BIGINT AS buyers, count(*) FILTER (WHERE again
   count(*) FILTER (WHERE again) / count(*) AS rate
 FROM r GROUP BY 1, 2
 """
+
+REPLENISHMENT_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM ({_PURCHASE_DAYS_SQL}) WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND day < DATE '2026-03-31'),
+g AS (SELECT item_id, day - lag(day) OVER (PARTITION BY user_id, item_id ORDER BY day) AS gap FROM p),
+i AS (SELECT item_id, quantile_cont(gap::DOUBLE, 0.5) AS interval_days FROM g GROUP BY 1 HAVING count(gap) >= 5),
+d AS (SELECT user_id, item_id, max(day) AS last_bought FROM p GROUP BY 1, 2)
+SELECT user_id, item_id, last_bought, interval_days, last_bought + ceil(interval_days)::INTEGER AS due_on
+FROM d JOIN i USING (item_id)
+WHERE last_bought + ceil(interval_days)::INTEGER BETWEEN DATE '2026-03-31' AND DATE '2026-04-06'
+  AND user_id IN (SELECT user_id FROM members) AND item_id IN (SELECT item_id FROM products WHERE is_active)
+"""

@@ -86,3 +86,13 @@ def first_two_runs_compared(spark: SparkSession, folder: str, run_a: int | None
 
 def endpoint_slo_report(spark: SparkSession, folder: str, threshold_ms: float = 200.0) -> DataFrame:
     return mt.endpoint_slo(read_table(spark, folder, "load_requests"), threshold_ms)
+
+
+def service_log_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return lg.log_patterns(read_table(spark, folder, "access_logs"))
+
+
+def load_test_capacity(spark: SparkSession, folder: str, peak_users: int = 280_000) -> DataFrame:
+    """Each load test against the request rate that ``peak_users`` members at once would need."""
+    needed = lg.peak_request_rate(read_table(spark, folder, "access_logs"), peak_users)
+    return mt.capacity_check(read_table(spark, folder, "load_requests"), needed)

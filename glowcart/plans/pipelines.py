@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowcart.operators import events as ev, mart, members, recommend as rc, retention
+from glowcart.operators import baskets, events as ev, mart, members, personal_data, recommend as rc, retention, sales, searches
 from glowcart.session import checkpoint_root, cut_lineage, scratch_path
 from glowcart.sinks import cache, delivery, interaction_store, warehouse
 from glowcart.sources import snapshot
@@ -94,6 +94,39 @@ def repeat_purchase_rates(spark: SparkSession, folder: str, out: str | None = No
     return cut_lineage(rates, out or scratch_path(spark, "repeat-purchases"))
 
 
+def replenishment_lists(spark: SparkSession, folder: str, start="2026-03-31", days: int = 7) -> DataFrame:
+    """Products that members will probably run out of within ``days`` days from ``start``."""
+    purchases = retention.all_purchases(read_table(spark, folder, "purchase_history"), ev.dedupe_events(_lake(spark, folder)))
+    return retention.recommend_replenishment(cut_lineage(purchases), read_table(spark, folder, "members"),
+                                             read_table(spark, folder, "products"), start, days)
+
+
+def sales_fact_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every purchase into the warehouse table at ``out``, one folder per day, and return the table as stored."""
+    purchases = sales.every_purchase(read_table(spark, folder, "purchase_history"), ev.dedupe_events(_lake(spark, folder)))
+    versions = members.member_history(read_table(spark, folder, "members"), read_table(spark, folder, "member_changes"))
+    facts = sales.sales_facts(cut_lineage(purchases), versions, read_table(spark, folder, "products"))
+    out = out or scratch_path(spark, "sales-facts")
+    warehouse.replace_table(facts.withColumn("day", F.to_date("purchased_at")), out)
+    return warehouse.read_warehouse(spark, out, sales.SALES_SCHEMA).select(*sales.SALES_COLUMNS)
+
+
+def search_term_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which search terms lead to clicks and purchases."""
+    return searches.search_outcomes(cut_lineage(searches.search_steps(ev.dedupe_events(_lake(spark, folder)))))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules for additions to a filled cart, from the orders before the lake."""
+    return baskets.basket_rules(read_table(spark, folder, "purchase_history"))
+
+
+def member_data_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table and log that names a member, for access requests and to check erasures."""
+    names = [*personal_data.ID_TABLES, *personal_data.TEXT_TABLES]
+    return personal_data.locate_members({name: read_table(spark, folder, name) for name in names})
+
+
 def merged_members(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the member table as it is after all change records, and return it."""
     merged = members.merge_member_changes(read_table(spark, folder, "members"), read_table(spark, folder, "member_changes"))

@@ -38,6 +38,14 @@ def load_warehouse_day(rows: DataFrame, table_path: str, day) -> None:
     rows.where(F.col("day") == F.lit(d)).drop("day").write.mode("overwrite").parquet(day_partition(table_path, d))
 
 
+def replace_table(rows: DataFrame, table_path: str) -> None:
+    """Replace the whole table with ``rows``, in one folder per ``day``.
+
+    Rows of a day are brought together, so a day has few files, but large days are split over several tasks.
+    """
+    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(table_path)
+
+
 def read_warehouse(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
     """The whole warehouse table, with ``day`` recovered from the partition folders."""
     reader = spark.read.option("basePath", table_path)

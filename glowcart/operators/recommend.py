@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glowcart.functions.columns import clean_text, event_weight, top_per_group
 from glowcart import sql_common
-from glowcart.functions.plan import broadcast_if_bounded
+from glowcart.functions.plan import broadcast_if_bounded, literal_array
 
 
 def build_interactions(events: DataFrame) -> DataFrame:
@@ -98,19 +98,20 @@ def fill_cold_start(personal: DataFrame, members: DataFrame, popular: list[tuple
                     purchases: DataFrame, k: int = 10) -> DataFrame:
     """A list of ``k`` for every member: personal picks first, then unbought popular items.
 
-    Each member is paired with the bounded popular list by an explode, purchases and personal
-    items are removed with anti-joins on (user, item), and a per-member top ``k`` merges both.
+    The popular list is a constant of bounded length. Each member needs only the few of its items that they
+    bought, gathered as one array, so one row per member is joined instead of one per member and popular item.
     """
-    users = members.select("user_id").distinct()
-    mine = personal.join(users, "user_id", "left_semi").select(
-        "user_id", "item_id", F.lit(0).alias("_src"), F.col("rank").alias("_pos"))
-    fill = popular_candidates(users, popular)
-    fill = exclude_purchased(fill, purchases).join(mine.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti") \
-        .select("user_id", "item_id", F.lit(1).alias("_src"), F.col("rank").alias("_pos"))
-    merged = mine.unionByName(fill)
-    ranked = top_per_group(merged, ["user_id"], [F.col("_src").asc(), F.col("_pos").asc()], k)
-    return ranked.select("user_id", "item_id", F.col("rank").cast("int"),
-                         F.when(F.col("_src") == 0, "personal").otherwise("popular").alias("origin"))
+    fallback = literal_array([item for item, _, _ in sorted(popular, key=lambda p: p[2])], "bigint")
+    bought = (purchases.where(F.array_contains(fallback, F.col("item_id")))
+              .groupBy("user_id").agg(F.collect_set("item_id").alias("_bought")))
+    picks = (top_per_group(personal.select("user_id", "item_id", F.col("rank").alias("_pos")), ["user_id"], [F.col("_pos").asc()], k)
+             .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("rank", "item_id"))).alias("_picks")))
+    lists = (members.select("user_id").distinct().join(picks, "user_id", "left").join(bought, "user_id", "left")
+             .withColumn("_mine", F.coalesce(F.col("_picks.item_id"), F.array().cast("array<bigint>"))))
+    fill = F.array_except(fallback, F.concat("_mine", F.coalesce("_bought", F.array().cast("array<bigint>"))))
+    return (lists.select("user_id", F.size("_mine").alias("_own"), F.posexplode(F.slice(F.concat("_mine", fill), 1, k)).alias("_at", "item_id"))
+            .select("user_id", "item_id", (F.col("_at") + 1).alias("rank"),
+                    F.when(F.col("_at") < F.col("_own"), "personal").otherwise("popular").alias("origin")))
 
 
 BUILD_INTERACTIONS_SQL = sql_common.INTERACTIONS

@@ -29,22 +29,25 @@ def _chunked(interactions: DataFrame, chunk: int) -> DataFrame:
 
 
 def item_cosine(interactions: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """(item_id, neighbour_id, similarity) for every ordered pair of items with a common member."""
+    """(item_id, neighbour_id, similarity) for every ordered pair of items with a common member.
+
+    Each pair is multiplied and summed once, as (lesser, greater) id, and turned around only at the end.
+    """
     x = _chunked(interactions, chunk)
-    # Each row meets every chunk of the same member on the other side: left rows fan out over the
-    # member's right chunks and right rows over its left chunks, so each tile is joined once.
+    # A chunk meets itself and every later chunk of the same member: left rows fan out over the chunks from their own
+    # on, right rows over those up to their own, so each pair of chunks is joined once.
     left = x.select("user_id", F.col("item_id").alias("a"), F.col("w").alias("wa"), F.col("_c").alias("_lc"),
-                    F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_rc"))
+                    F.explode(F.sequence(F.col("_c"), F.col("_k") - 1)).alias("_rc"))
     right = x.select("user_id", F.col("item_id").alias("b"), F.col("w").alias("wb"), F.col("_c").alias("_rc"),
-                     F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_lc"))
-    dots = (left.join(right, ["user_id", "_lc", "_rc"]).where(F.col("a") != F.col("b"))
-            .groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
+                     F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_lc"))
+    dots = (left.join(right, ["user_id", "_lc", "_rc"]).where((F.col("_lc") < F.col("_rc")) | (F.col("a") < F.col("b")))
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
     norms = interactions.groupBy("item_id").agg(F.sqrt(F.sum(F.col("weight").cast("double") ** 2)).alias("n"))
     na = norms.select(F.col("item_id").alias("a"), F.col("n").alias("na"))
     nb = norms.select(F.col("item_id").alias("b"), F.col("n").alias("nb"))
+    both_ways = F.inline(F.array(*[F.struct(F.col(x).alias("item_id"), F.col(y).alias("neighbour_id")) for x, y in ("ab", "ba")]))
     return (dots.join(na, "a").join(nb, "b")
-            .select(F.col("a").alias("item_id"), F.col("b").alias("neighbour_id"),
-                    (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity")))
+            .select(both_ways, (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity")))
 
 
 def similar_items(interactions: DataFrame, k: int = 10, chunk: int = DEFAULT_CHUNK) -> DataFrame:

@@ -42,9 +42,9 @@ def warehouse_day_load(spark: SparkSession, folder: str, day=None, out: str | No
     lake = _lake(spark, folder)
     day = day or _last_day(lake)
     out = out or scratch_path(spark, "warehouse-mart")
-    facts = ev.enrich_events(ev.dedupe_events(lake), read_table(spark, folder, "members"),
-                             read_table(spark, folder, "products"))
-    rows = mart.daily_mart(facts).where(F.col("day") == F.lit(day))
+    events = warehouse.events_of_day(lake.where(F.col("day") == F.lit(day)), lake, day)
+    facts = ev.enrich_events(events, read_table(spark, folder, "members"), read_table(spark, folder, "products"))
+    rows = cut_lineage(mart.daily_mart(facts))
     warehouse.load_warehouse_day(rows, out, day)
     warehouse.load_warehouse_day(rows, out, day)
     return warehouse.read_warehouse_day(spark, out, day, warehouse.MART_SCHEMA).select(*mart.MART_COLUMNS)

@@ -63,6 +63,16 @@ MART_SCHEMA = ("level string, category string, brand string, views bigint, click
                "buyers bigint, revenue decimal(28,2), day date")
 
 
+def events_of_day(day_rows: DataFrame, everything: DataFrame, day: dt.date) -> DataFrame:
+    """The deduplicated events of ``day``, from its rows and all rows of the lake.
+
+    An event's earliest landed copy decides, wherever it lies. Other days are only searched for the day's event ids (a
+    semi-join, which runtime filters turn into a narrow scan of the id column).
+    """
+    copies = everything.where(F.col("day") != F.lit(day)).join(day_rows.select("event_id").distinct(), "event_id", "left_semi")
+    return ev.dedupe_events(day_rows.unionByName(copies)).where(F.col("day") == F.lit(day))
+
+
 def daily_batch(spark: SparkSession, lake: str | DataFrame, members: DataFrame, products: DataFrame,
                 warehouse: str, day) -> DataFrame:
     """Run the day's batch: scan day D of the lake, deduplicate, enrich, aggregate, and replace D.
@@ -82,13 +92,7 @@ def daily_batch(spark: SparkSession, lake: str | DataFrame, members: DataFrame,
     else:
         events = lake.where(F.col("day") == F.lit(d))
         everything = lake
-    # A copy of one of D's events may have landed on another day, earlier; the earliest landed
-    # copy wins wherever it lies. Other days are only searched for D's event ids (a semi-join,
-    # which runtime filters turn into a narrow scan of the id column).
-    copies = everything.where(F.col("day") != F.lit(d)).join(events.select("event_id").distinct(), "event_id",
-                                                              "left_semi")
-    kept = ev.dedupe_events(events.unionByName(copies)).where(F.col("day") == F.lit(d))
-    facts = ev.enrich_events(kept, members, products).persist()
+    facts = ev.enrich_events(events_of_day(events, everything, d), members, products).persist()
     try:
         load_warehouse_day(facts, f"{warehouse}/{FACTS_TABLE}", d)
         load_warehouse_day(mart.daily_mart(facts), f"{warehouse}/{MART_TABLE}", d)

@@ -1,6 +1,6 @@
 """Web archives (WARC) written in deterministic shards and read back.
 
-Records are sorted by key and cut into shards by the bytes that each key range holds, so the same pages
+Records are sorted by key and cut into shards of equal bytes, so the same pages
 give the same files whatever the number of executors. A shard starts a new file once the compressed size
 reaches a limit. Headers, record ids and digests are made anew. A payload that an earlier record
 already holds is written once; the others are short revisit records.
@@ -17,16 +17,16 @@ import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glowcart.functions.plan import broadcast_if_bounded, literal_array
+from glowcart.functions.plan import broadcast_if_bounded
 from glowcart.llm.text_batches import use_text_batches
 from glowcart.session import cut_lineage, scratch_path
 
-KEY_RANGES = 4096
 # Smaller payloads are always written whole; a revisit record would not be shorter.
 LEAST_SHARED_BYTES = 100
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
@@ -44,27 +44,40 @@ def plan_records(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
     return records.select("id", "url", "size", "digest", "refers_to", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"))
 
 
+def shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
+    """The least id of every shard but the first, when records in id order are cut into shards of about ``shard_bytes``.
+
+    ``sizes`` has (id, size). Bytes are summed up in id order: within sorted partitions, then over the
+    partitions' totals. The cuts depend on the records alone, not on how Spark spreads them, and an outlying id changes
+    nothing. Only the cuts reach the driver, 8 bytes for every ``shard_bytes`` of the archive.
+    """
+    per_id = cut_lineage(sizes.where(F.col("id").isNotNull()).groupBy("id").agg(F.sum("size").alias("size"))
+                         .repartitionByRange("id").withColumn("part", F.spark_partition_id()))
+    parts = per_id.groupBy("part").agg(F.sum("size").alias("held"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)   # one row per partition
+    before = parts.select("part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
+    so_far = F.sum("size").over(Window.partitionBy("part").orderBy("id")) - F.col("size") + F.col("before")
+    shards = (per_id.join(before, "part").withColumn("shard", F.floor(so_far / shard_bytes))
+              .groupBy("shard").agg(F.min("id").alias("start")))
+    return sorted(r.start for r in shards.collect())[1:]
+
+
 def _sharded(records: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add each record's shard: consecutive key ranges of about ``shard_bytes`` payload bytes together."""
-    low, high = records.agg(F.min("id"), F.max("id")).first()
-    if low is None:
-        return records.withColumn("shard", F.lit(0))
-    width = (high - low) // KEY_RANGES + 1
-    place = F.coalesce(F.floor((F.col("id") - low) / width), F.lit(0)).cast("int")
-    sizes = dict(records.groupBy(place.alias("r")).agg(F.sum(F.octet_length("payload"))).collect())   # KEY_RANGES rows at most
-    shards, shard, held = [], 0, 0
-    for r in range(KEY_RANGES):
-        if held and held + (sizes.get(r) or 0) > shard_bytes:
-            shard, held = shard + 1, 0
-        held += sizes.get(r) or 0
-        shards.append(shard)
-    return records.withColumn("shard", F.get(literal_array(shards, "int"), place))
+    """Add each record's shard, a range of ids. Records without an id are spread over all shards by their digest."""
+    starts = np.array(shard_starts(records.select("id", F.octet_length("payload").alias("size")).fillna(0, "size"), shard_bytes), dtype="int64")
+
+    @F.pandas_udf("int")
+    def place(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, ids.to_numpy(dtype="int64"), side="right"))
+
+    spread = F.pmod(F.xxhash64("digest"), F.lit(len(starts) + 1)).cast("int")
+    return records.withColumn("shard", F.when(F.col("id").isNull(), spread).otherwise(place(F.coalesce("id", F.lit(0)))))
 
 
 def record_bytes(row, date: str) -> bytes:
     """One record as an uncompressed WARC/1.1 record."""
     payload = b"" if row.payload is None else bytes(row.payload)
-    revisit = not pd.isna(row.refers_to)
+    revisit = row.refers_to is not None
     block = HTTP_HEADER.encode() + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:record:{row.id}>", "WARC-Date": date,
@@ -72,7 +85,7 @@ def record_bytes(row, date: str) -> bytes:
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "X-Payload-Length": str(row.size),
         "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     if revisit:
-        fields |= {"WARC-Refers-To": f"<urn:record:{int(row.refers_to)}>",
+        fields |= {"WARC-Refers-To": f"<urn:record:{row.refers_to}>",
                    "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
     return head.encode("utf-8", "replace") + block + b"\r\n\r\n"
@@ -128,6 +141,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     records = _sharded(plan_records(pages, key, url, html), shard_bytes)
     ordered = records.repartition("shard").sortWithinPartitions("shard", "id", "url", "digest")
+    # As text, since pandas would turn ids beside nulls into floating-point numbers.
+    ordered = ordered.withColumns({c: F.col(c).cast("string") for c in ("id", "refers_to")})
     manifest = ordered.mapInPandas(write, "file string, records long, bytes long, sha256 string")
     return cut_lineage(manifest, f"{folder}/manifest")
 

@@ -138,6 +138,17 @@ def test_archives_read_back_whole_and_are_reproducible(spark, scratch):
         assert (got[key].record_type, got[key].refers_to) == (("revisit", 3) if key == 4 else ("response", None))
 
 
+def test_archive_shards_hold_equal_bytes_whatever_the_ids(spark, scratch):
+    """One outlying id doesn't put the other records into one shard, and records without an id are spread."""
+    ids = [*range(300), 2**62, *[None] * 60]
+    table = spark.createDataFrame([(k, f"u{n}", f"{n:05d}" * 40) for n, k in enumerate(ids)], "page_id long, url string, html string")
+    sizes = table.select(F.col("page_id").alias("id"), F.length("html").alias("size"))
+    assert warc.shard_starts(sizes, 10_000) == warc.shard_starts(sizes.repartition(7), 10_000) == [50, 100, 150, 200, 250, 2**62]
+    manifest = warc.write_archives(table, scratch + "/w", shard_bytes=10_000)
+    assert manifest.count() == 7 and manifest.agg(F.max("records")).first()[0] < 80
+    assert warc.read_archives(spark, scratch + "/w").count() == len(ids)
+
+
 def test_language_evidence(spark):
     rows = [("the cat and the dog of the house", "en")] * 20 + [("der hund und die katze in dem haus", "de")] * 20
     model = language_id.train_text_model(spark.createDataFrame(rows, "text string, lang string"))

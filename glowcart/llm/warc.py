@@ -29,6 +29,8 @@ from glowcart.session import cut_lineage, scratch_path
 
 # Smaller payloads are always written whole; a revisit record would not be shorter.
 LEAST_SHARED_BYTES = 100
+# Tasks that read archives; each takes several files if there are more.
+MOST_READERS = 20_000
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 
 
@@ -62,8 +64,8 @@ def shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
     return sorted(r.start for r in shards.collect())[1:]
 
 
-def _sharded(records: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add each record's shard, a range of ids. Records without an id are spread over all shards by their digest."""
+def _sharded(records: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each record with its shard, a range of ids, and the number of shards. Records without an id are spread over all shards by their digest."""
     starts = np.array(shard_starts(records.select("id", F.octet_length("payload").alias("size")).fillna(0, "size"), shard_bytes), dtype="int64")
 
     @F.pandas_udf("int")
@@ -71,7 +73,8 @@ def _sharded(records: DataFrame, shard_bytes: int) -> DataFrame:
         return pd.Series(np.searchsorted(starts, ids.to_numpy(dtype="int64"), side="right"))
 
     spread = F.pmod(F.xxhash64("digest"), F.lit(len(starts) + 1)).cast("int")
-    return records.withColumn("shard", F.when(F.col("id").isNull(), spread).otherwise(place(F.coalesce("id", F.lit(0)))))
+    shard = F.when(F.col("id").isNull(), spread).otherwise(place(F.coalesce("id", F.lit(0))))
+    return records.withColumn("shard", shard), len(starts) + 1
 
 
 def record_bytes(row, date: str) -> bytes:
@@ -139,8 +142,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 out.add(record_bytes(row, date), level)
         yield pd.DataFrame(done + ([out.close()] if out else []), columns=["file", "records", "bytes", "sha256"])
 
-    records = _sharded(plan_records(pages, key, url, html), shard_bytes)
-    ordered = records.repartition("shard").sortWithinPartitions("shard", "id", "url", "digest")
+    records, shards = _sharded(plan_records(pages, key, url, html), shard_bytes)
+    ordered = records.repartition(shards, "shard").sortWithinPartitions("shard", "id", "url", "digest")
     # As text, since pandas would turn ids beside nulls into floating-point numbers.
     ordered = ordered.withColumns({c: F.col(c).cast("string") for c in ("id", "refers_to")})
     manifest = ordered.mapInPandas(write, "file string, records long, bytes long, sha256 string")
@@ -188,7 +191,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                             rows, size = [], 0
                 yield _frame(rows)
 
-    files = spark.read.parquet(f"{folder}/manifest").select("file").repartition("file")
+    # File names are so short that Spark would otherwise merge them all into one task.
+    files = spark.read.parquet(f"{folder}/manifest").select("file")
+    files = files.repartition(max(1, min(files.count(), MOST_READERS)), "file")
     return files.mapInPandas(read, "id long, url string, record_type string, payload_bytes long, payload_digest string, "
                                    "refers_to long, payload binary")
 

@@ -193,7 +193,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     # File names are so short that Spark would otherwise merge them all into one task.
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    files = files.repartition(max(1, min(files.count(), MOST_READERS)), "file")
+    files = files.repartitionByRange(max(1, min(files.count(), MOST_READERS)), "file")
     return files.mapInPandas(read, "id long, url string, record_type string, payload_bytes long, payload_digest string, "
                                    "refers_to long, payload binary")
 

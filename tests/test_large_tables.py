@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from glowcart.operators import features
+import numpy as np
+
+from glowcart.operators import features, scoring
 from glowcart.streaming import ordering, runner
 
 
@@ -12,3 +14,18 @@ def test_vectors_are_summed_without_an_object_per_group(spark):
     vectors = features.compose_vectors(rows, model, 2)
     assert "ObjectHashAggregate" not in vectors._jdf.queryExecution().toString()
     assert vectors.first().asDict() == {"side": "user", "entity_id": 1, "vec": [2.0, 4.0], "bias": 0.5}
+
+
+def test_bounded_scoring_finds_the_same_lists_as_scoring_every_item():
+    rng = np.random.default_rng(3)
+    ids, items, item_bias = np.arange(0, 9000, 3), rng.normal(size=(3000, 4)), rng.normal(size=3000) * 3
+    users, bias = rng.normal(size=(30, 4)), rng.normal(size=30)
+    excluded = [None if u % 3 else rng.choice(ids, 900, replace=False) for u in range(30)]
+    rows, found, scores, _ = scoring._top_of_block(users, bias, excluded, (ids, items, item_bias), 10, 1)
+    for u in range(30):
+        every = np.round(users[u] @ items.T + bias[u] + item_bias, 1)
+        if excluded[u] is not None:
+            every[np.isin(ids, excluded[u])] = -np.inf
+        best = np.lexsort((ids, -every))[:10]
+        assert found[rows == u].tolist() == ids[best].tolist()
+        assert np.allclose(scores[rows == u], every[best])

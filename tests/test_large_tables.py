@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from glowcart.operators import features, scoring
 from glowcart.streaming import ordering, runner
@@ -29,3 +30,19 @@ def test_bounded_scoring_finds_the_same_lists_as_scoring_every_item():
         best = np.lexsort((ids, -every))[:10]
         assert found[rows == u].tolist() == ids[best].tolist()
         assert np.allclose(scores[rows == u], every[best])
+
+
+def test_many_members_share_a_stream_state(spark, scratch):
+    members = ordering.KEY_GROUPS + 1000
+    events = spark.range(2 * members).select(
+        F.col("id").alias("event_id"), F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("ts"), F.lit("view").alias("event_type"),
+        (F.col("id") % members).alias("user_id"), F.lit(1).cast("long").alias("item_id"))
+    for name, rows in (("1", events), ("2", events.limit(1).withColumn("ts", F.lit("2099-01-01").cast("timestamp")).withColumn("event_id", F.lit(-1).cast("long")))):
+        rows.coalesce(1).write.parquet(f"{scratch}/in/{name}")
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+    query = runner.start_files(ordering.stream_order_by_key(stream), f"{scratch}/out", f"{scratch}/checkpoint")
+    runner.run(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= ordering.KEY_GROUPS
+    ordered = spark.read.parquet(f"{scratch}/out").where("event_id >= 0")
+    assert ordered.count() == 2 * members
+    assert ordered.where(F.col("seq") != F.floor(F.col("event_id") / members) + 1).isEmpty()

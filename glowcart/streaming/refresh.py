@@ -20,22 +20,32 @@ from glowcart.functions.plan import broadcast_if_bounded
 from glowcart.sinks import cache
 
 RECENT_ITEMS = 10
-MEMORY_SCHEMA = "recent array<long>, at array<long>, bought array<long>"
+
+# Members are dealt to this many groups by their hash, so that one call updates hundreds of them at once.
+MEMBER_GROUPS = 4096
+MEMORY_SCHEMA = "user_id array<long>, item_id array<long>, at array<long>, buyer array<long>, bought array<long>"
 CHANGED_SCHEMA = "user_id long, recent array<long>, bought array<long>"
 
 
 def _remember(keep: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = tuple(map(list, state.get)) if state.exists else ([], [], [])
-        latest, bought = pd.Series(before[1], before[0], "int64"), set(before[2])
+    def update(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = state.get if state.exists else ([],) * 5
+        before = pd.DataFrame(dict(zip(("user_id", "item_id", "at"), stored[:3])), dtype="int64")
+        bought_before = pd.DataFrame(dict(zip(("user_id", "item_id"), stored[3:])), dtype="int64")
+        latest, bought = before, bought_before
         for rows in batches:
-            latest = pd.concat([latest, rows.set_index("item_id")["at"]]).groupby(level=0).max()
-            latest = latest.sort_index().sort_values(ascending=False, kind="stable").head(keep)
-            bought.update(rows.loc[rows["bought"], "item_id"].tolist())
-        after = latest.index.tolist(), latest.tolist(), sorted(bought)
-        if after != before:
-            state.update(after)
-            yield pd.DataFrame({"user_id": [key[0]], "recent": [after[0]], "bought": [after[2]]})
+            latest = pd.concat([latest, rows[["user_id", "item_id", "at"]]]).sort_values(["user_id", "at", "item_id"], ascending=[True, False, True])
+            latest = latest.drop_duplicates(["user_id", "item_id"]).groupby("user_id").head(keep)
+            bought = pd.concat([bought, rows.loc[rows["bought"], ["user_id", "item_id"]]]).drop_duplicates()
+        differs = [pd.concat(pair).drop_duplicates(keep=False)["user_id"] for pair in ((before, latest), (bought_before, bought))]
+        changed = pd.concat(differs).unique()
+        if len(changed):
+            bought = bought.sort_values(["user_id", "item_id"])
+            state.update(tuple(c.tolist() for c in (latest["user_id"], latest["item_id"], latest["at"], bought["user_id"], bought["item_id"])))
+            lists = pd.DataFrame({name: rows[rows["user_id"].isin(changed)].groupby("user_id")["item_id"].agg(list)
+                                  for name, rows in (("recent", latest), ("bought", bought))}, index=pd.Index(changed, name="user_id"))
+            lists["bought"] = [x if isinstance(x, list) else [] for x in lists["bought"]]
+            yield lists.reset_index()
     return update
 
 
@@ -46,8 +56,9 @@ def recent_items(events: DataFrame, keep: int = RECENT_ITEMS) -> DataFrame:
     equally late ones. Rows without a member or a product are ignored.
     """
     used = events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("event_type").isin(list(EVENT_WEIGHTS)))
-    rows = used.select("user_id", "item_id", F.unix_micros("ts").alias("at"), (F.col("event_type") == "purchase").alias("bought"))
-    return rows.groupBy("user_id").applyInPandasWithState(_remember(keep), CHANGED_SCHEMA, MEMORY_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    group = F.pmod(F.xxhash64("user_id"), F.lit(MEMBER_GROUPS)).alias("_group")
+    rows = used.select(group, "user_id", "item_id", F.unix_micros("ts").alias("at"), (F.col("event_type") == "purchase").alias("bought"))
+    return rows.groupBy("_group").applyInPandasWithState(_remember(keep), CHANGED_SCHEMA, MEMORY_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def lists_from_recent(changed: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from glowcart.operators import features, scoring
-from glowcart.streaming import ordering, runner
+from glowcart.schemas import TABLES
+from glowcart.streaming import collect, ordering, runner
 
 
 def test_vectors_are_summed_without_an_object_per_group(spark):
@@ -46,3 +47,10 @@ def test_many_members_share_a_stream_state(spark, scratch):
     ordered = spark.read.parquet(f"{scratch}/out").where("event_id >= 0")
     assert ordered.count() == 2 * members
     assert ordered.where(F.col("seq") != F.floor(F.col("event_id") / members) + 1).isEmpty()
+
+
+def test_selecting_valid_messages_parses_each_payload_once(spark):
+    messages = spark.createDataFrame([], TABLES["bus_messages"])
+    for chosen in (collect.behavior_events(messages), collect.rejected_messages(messages)):
+        plan = chosen._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+        assert plan.count("parsejson") == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from glowcart.operators import features, scoring
+from glowcart.operators import features, logs, scoring
 from glowcart.schemas import TABLES
 from glowcart.streaming import collect, ordering, runner
 
@@ -54,3 +54,10 @@ def test_selecting_valid_messages_parses_each_payload_once(spark):
     for chosen in (collect.behavior_events(messages), collect.rejected_messages(messages)):
         plan = chosen._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
         assert plan.count("parsejson") == 1
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    lines = spark.createDataFrame([(1, "b a, B c-b"), (2, "..."), (3, None), (4, ""), (5, "하나 둘 하나")], "id long, text string")
+    postings = logs.index_logs(lines, "id", "text")
+    assert "Exchange" not in postings._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, postings.collect())) == [("a", 1, 1, 5), ("b", 1, 3, 5), ("c", 1, 1, 5), ("둘", 5, 1, 3), ("하나", 5, 2, 3)]

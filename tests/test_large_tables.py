@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glowcart.operators import features, logs, scoring
 from glowcart.schemas import TABLES
-from glowcart.streaming import collect, ordering, runner
+from glowcart.streaming import collect, live, ordering, runner
 
 
 def test_vectors_are_summed_without_an_object_per_group(spark):
@@ -61,3 +61,10 @@ def test_terms_are_counted_without_a_shuffle(spark):
     postings = logs.index_logs(lines, "id", "text")
     assert "Exchange" not in postings._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, postings.collect())) == [("a", 1, 1, 5), ("b", 1, 3, 5), ("c", 1, 1, 5), ("둘", 5, 1, 3), ("하나", 5, 2, 3)]
+
+
+def test_written_events_are_deduplicated_in_small_tasks(spark):
+    written = spark.range(2_000_000).select(F.col("id").alias("event_id"), *[F.timestamp_seconds("id").alias(c) for c in ("ts", "received_at")])
+    tasks = live.first_arrivals(written).groupBy(F.spark_partition_id().alias("task")).count()
+    assert tasks.agg(F.sum("count")).first()[0] == 2_000_000
+    assert tasks.agg(F.max("count")).first()[0] < 150_000

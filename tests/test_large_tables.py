@@ -68,3 +68,19 @@ def test_written_events_are_deduplicated_in_small_tasks(spark):
     tasks = live.first_arrivals(written).groupBy(F.spark_partition_id().alias("task")).count()
     assert tasks.agg(F.sum("count")).first()[0] == 2_000_000
     assert tasks.agg(F.max("count")).first()[0] < 150_000
+
+
+def test_a_stream_keeps_its_state_in_few_partitions(spark, scratch):
+    spark.range(5).select(F.col("id").alias("event_id"), F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("ts")).write.parquet(f"{scratch}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 300)
+    try:
+        unique = live.stream_dedupe(runner.read_stream(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema))
+        query = runner.start_files(unique, f"{scratch}/out", f"{scratch}/checkpoint")
+        runner.run(query)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    most = max(runner.LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress if p["stateOperators"]} == {most}
+    assert spark.read.parquet(f"{scratch}/out").count() == 5
